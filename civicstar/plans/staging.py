@@ -46,8 +46,10 @@ def line_rejects(classified: DataFrame) -> DataFrame:
 
 
 def row_rejects(classified: DataFrame) -> DataFrame:
+    """Rejected rows: their provenance (when the bronze has it), case id as stored, reason."""
+    provenance = [c for c in ROW_PROVENANCE if c in classified.columns]
     return classified.filter(F.col("record_kind") == S.KIND_REJECTED).select(
-        "landing_file", "landed_at", "case_enquiry_id", F.col("reject_reason").alias("reason")
+        *provenance, "case_enquiry_id", F.col("reject_reason").alias("reason")
     )
 
 

@@ -199,6 +199,44 @@ def load_bronze_subset(
 # ---------------------------------------------------------------------------------------
 
 
+def requests_by_month_and_source(
+    spark: SparkSession, bronze: DataFrame, load_time=ST.DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Requests per open year, month and intake channel, from any bronze frame.
+
+    Stages the rows, loads ``dim_date`` and ``dim_source`` into an empty warehouse, resolves
+    open_date_key and source_key as the fact load does, and counts facts per calendar year and
+    month (NULL for key -1) and source member text ('Not Available' for -1).
+    """
+    from civicstar.operators import staging as S
+    from civicstar.sources.bronze import bronze_from_rows
+
+    wh = empty_warehouse(spark, "monthly-by-source")
+    classified = S.classify(bronze_from_rows(bronze))
+    silver_path, _ = ST.write_staged(
+        classified, ST.row_rejects(classified), join_path(wh.root, "staging"), load_time
+    )
+    silver = spark.read.parquet(silver_path)
+    calendar = load_calendar(spark, wh)
+    dim_source = load_dimension(spark, wh, D.DIM_SOURCE, silver)
+    values = FX.fact_values()
+    rows = silver.select(
+        values["open_date_key"].alias("open_date_key"),
+        *FX.natural_key_columns(D.DIM_SOURCE),
+    )
+    rows = D.lookup_key(rows, D.DIM_SOURCE, dim_source, FX.NK_PREFIX)
+    dates = F.broadcast(calendar[DIM_DATE].select(
+        F.col("date_key").alias("open_date_key"), "year", "month"
+    ))
+    sources = dim_source.select("source_key", "source")
+    return (
+        rows.join(dates, "open_date_key", "left")
+        .join(sources, "source_key", "left")
+        .groupBy("year", "month", "source")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+
 def _member_job(spark: SparkSession, sf_dir: str, spec: D.DimensionSpec) -> DataFrame:
     wh = stored_warehouse(spark, sf_dir, spec.name)
     silver = ST.stage_rows(spark, table_path(sf_dir, "intake_rows"), join_path(wh.root, "staging"))

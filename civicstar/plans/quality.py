@@ -167,3 +167,31 @@ STORED_DIMENSIONS = {
     "dim_location": "wh_location",
     "dim_location_dtl": "wh_location_dtl",
 }
+
+
+# DuckDB statements of the audits over views named after the stored tables.
+UNKNOWN_KEY_RATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{k}' AS key_column, count(*) FILTER (WHERE {k} = -1) AS unknown_rows, count(*) AS rows, "
+    f"(count(*) FILTER (WHERE {k} = -1)) / count(*) AS unknown_share FROM wh_fact_request"
+    for k in FACT_KEY_COLUMNS
+)
+
+_MEMBER_KEYS_SQL = {
+    "request_dtl_key": "SELECT request_dtl_key AS v FROM wh_request_dtl",
+    "source_key": "SELECT source_key AS v FROM wh_source",
+    "location_key": "SELECT location_key AS v FROM wh_location",
+    "location_dtl_key": "SELECT location_dtl_key AS v FROM wh_location_dtl",
+}
+_DATE_KEYS_SQL = (
+    "SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS v "
+    "FROM generate_series(DATE '2015-01-01', DATE '2040-12-31', INTERVAL 1 DAY) g(d)"
+)
+_TIME_KEYS_SQL = "SELECT CAST(s // 3600 * 10000 + s % 3600 // 60 * 100 + s % 60 AS BIGINT) AS v FROM range(86400) g(s)"
+
+FACT_REFERENTIAL_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{k}' AS key_column, {k} AS key_value, count(*) AS rows FROM wh_fact_request "
+    f"WHERE {k} <> -1 AND {k} NOT IN ("
+    + (_DATE_KEYS_SQL if "date" in k else _TIME_KEYS_SQL if "time" in k else _MEMBER_KEYS_SQL[k])
+    + ") GROUP BY ALL"
+    for k in FACT_KEY_COLUMNS
+)

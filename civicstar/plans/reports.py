@@ -408,3 +408,224 @@ def star_view(spark: SparkSession, sf_dir: str) -> DataFrame:
         "latitude", "longitude", "neighborhood_services_district", "police_district",
         "fire_district", "pwd_district", "city_council_district", "ward", "precinct",
     )
+
+
+# ---------------------------------------------------------------------------------------
+# The same reports stated in DuckDB SQL over views named after the stored tables; tests
+# compare each report with its statement.
+# ---------------------------------------------------------------------------------------
+
+# A fact row's open time: open_date plus the time of open_time_key (midnight when -1).
+_OPEN_TIME_SQL = (
+    "(CAST(f.open_date AS TIMESTAMP) + CASE WHEN f.open_time_key >= 0 THEN to_seconds("
+    "f.open_time_key // 10000 * 3600 + f.open_time_key % 10000 // 100 * 60 + f.open_time_key % 100)"
+    " ELSE INTERVAL 0 SECOND END)"
+)
+
+
+def _hours_sql(start: str, end: str) -> str:
+    return f"(date_diff('microsecond', {start}, {end}) / 3600000000.0)"
+
+
+REQUEST_REPORT_SQL = f"""
+SELECT CAST(year(f.open_date) AS INTEGER) AS open_year, s.source,
+       count(*) AS request_count,
+       count(*) FILTER (WHERE f.status = 'CLOSED') AS closed_count,
+       (count(*) FILTER (WHERE f.on_time = 'ONTIME')) / count(*) AS on_time_rate,
+       avg({_hours_sql(_OPEN_TIME_SQL, 'f.close_date')}) FILTER (WHERE f.close_date IS NOT NULL)
+         AS mean_hours_to_close
+FROM wh_fact_request f LEFT JOIN wh_source s USING (source_key)
+GROUP BY ALL
+"""
+
+MONTHLY_REQUESTS_BY_SOURCE_SQL = """
+SELECT CAST(year(f.open_date) AS INTEGER) AS year, CAST(month(f.open_date) AS INTEGER) AS month,
+       s.source, count(*) AS requests
+FROM wh_fact_request f LEFT JOIN wh_source s USING (source_key)
+GROUP BY ALL
+"""
+
+REQUESTS_BY_NEIGHBORHOOD_MONTH_SQL = """
+SELECT l.neighborhood, CAST(date_trunc('month', f.open_date) AS DATE) AS month,
+       count(*) AS requests, count(*) FILTER (WHERE f.status = 'CLOSED') AS closed
+FROM wh_fact_request f LEFT JOIN wh_location l USING (location_key)
+GROUP BY ALL
+"""
+
+ON_TIME_RATE_BY_DEPARTMENT_SQL = """
+SELECT d.department, CAST(year(f.open_date) AS INTEGER) AS open_year, count(*) AS requests,
+       count(*) FILTER (WHERE f.on_time = 'ONTIME') AS on_time,
+       (count(*) FILTER (WHERE f.on_time = 'ONTIME')) / count(*) AS on_time_rate
+FROM wh_fact_request f LEFT JOIN wh_request_dtl d USING (request_dtl_key)
+GROUP BY ALL
+"""
+
+SLA_BREACH_BY_QUEUE_SQL = """
+SELECT d.queue, count(*) AS requests,
+       count(*) FILTER (WHERE f.sla_date IS NOT NULL AND f.close_date IS NOT NULL) AS eligible,
+       count(*) FILTER (WHERE f.sla_date IS NOT NULL AND f.close_date IS NOT NULL
+                        AND f.close_date > f.sla_date) AS breached,
+       CASE WHEN eligible > 0 THEN breached / eligible END AS breach_rate
+FROM wh_fact_request f LEFT JOIN wh_request_dtl d USING (request_dtl_key)
+GROUP BY ALL
+"""
+
+REQUEST_ROLLUP_BY_AREA_SQL = """
+WITH r AS (
+  SELECT l.neighborhood, coalesce(t.ward, -1) AS ward, f.status
+  FROM wh_fact_request f
+  LEFT JOIN wh_location l USING (location_key)
+  LEFT JOIN wh_location_dtl t USING (location_dtl_key)
+)
+SELECT CAST(2 - grouping(neighborhood) - grouping(ward) AS INTEGER) AS level, neighborhood, ward,
+       count(*) AS requests, count(*) FILTER (WHERE status = 'CLOSED') AS closed
+FROM r GROUP BY ROLLUP (neighborhood, ward)
+"""
+
+TOP_REQUEST_TYPES_BY_NEIGHBORHOOD_SQL = """
+WITH c AS (
+  SELECT l.neighborhood, d.type, count(*) AS requests
+  FROM wh_fact_request f
+  LEFT JOIN wh_location l USING (location_key)
+  LEFT JOIN wh_request_dtl d USING (request_dtl_key)
+  GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY neighborhood ORDER BY requests DESC, type ASC NULLS LAST) AS INTEGER) AS rank
+  FROM c
+)
+SELECT neighborhood, rank, type, requests FROM r WHERE rank <= 5
+"""
+
+HOURLY_REQUEST_PROFILE_SQL = """
+SELECT CAST(isodow(open_date) AS INTEGER) AS weekday, CAST(open_time_key // 10000 AS INTEGER) AS hour,
+       count(*) AS requests
+FROM wh_fact_request WHERE open_time_key <> -1
+GROUP BY ALL
+"""
+
+SOURCE_MIX_BY_YEAR_SQL = """
+WITH c AS (
+  SELECT CAST(year(f.open_date) AS INTEGER) AS open_year, s.source, count(*) AS requests
+  FROM wh_fact_request f LEFT JOIN wh_source s USING (source_key) GROUP BY ALL
+)
+SELECT open_year, source, requests, requests / sum(requests) OVER (PARTITION BY open_year) AS share
+FROM c
+"""
+
+OPEN_BACKLOG_BY_DAY_SQL = """
+WITH bounds AS (SELECT min(open_date) AS lo, max(open_date) AS hi FROM wh_fact_request),
+days AS (SELECT CAST(d AS DATE) AS day FROM bounds, generate_series(lo, hi, INTERVAL 1 DAY) g(d))
+SELECT days.day,
+  (SELECT count(*) FROM wh_fact_request f WHERE f.open_date <= days.day
+     AND (f.close_date IS NULL OR CAST(f.close_date AS DATE) > days.day)) AS open_requests,
+  (SELECT count(*) FROM wh_fact_request f WHERE f.open_date = days.day) AS opened,
+  (SELECT count(*) FROM wh_fact_request f WHERE CAST(f.close_date AS DATE) = days.day
+     AND f.open_date <= days.day) AS closed
+FROM days
+"""
+
+OVERDUE_OPEN_REQUESTS_AS_OF_SQL = f"""
+SELECT f.request_id, f.case_enquiry_id,
+       date_diff('microsecond', f.sla_date, TIMESTAMP '{AS_OF}') / 86400000000.0 AS days_overdue
+FROM wh_fact_request f
+WHERE {_OPEN_TIME_SQL} <= TIMESTAMP '{AS_OF}' AND f.sla_date IS NOT NULL
+  AND f.sla_date < TIMESTAMP '{AS_OF}'
+  AND (f.close_date IS NULL OR f.close_date > TIMESTAMP '{AS_OF}')
+"""
+
+OPEN_CASE_AGING_SQL = f"""
+WITH r AS (
+  SELECT d.department,
+         floor(date_diff('microsecond', {_OPEN_TIME_SQL}, TIMESTAMP '{AS_OF}') / 86400000000.0) AS age
+  FROM wh_fact_request f LEFT JOIN wh_request_dtl d USING (request_dtl_key)
+  WHERE {_OPEN_TIME_SQL} <= TIMESTAMP '{AS_OF}'
+    AND (f.close_date IS NULL OR f.close_date > TIMESTAMP '{AS_OF}')
+)
+SELECT department,
+       CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE '91+' END AS band,
+       count(*) AS requests
+FROM r GROUP BY ALL
+"""
+
+REQUESTS_BY_GRID_CELL_SQL = """
+SELECT CAST(year(f.open_date) AS INTEGER) AS open_year,
+       CAST(floor(l.latitude * 100) AS BIGINT) AS cell_lat,
+       CAST(floor(l.longitude * 100) AS BIGINT) AS cell_lon, count(*) AS requests
+FROM wh_fact_request f JOIN wh_location l USING (location_key)
+WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+GROUP BY ALL
+"""
+
+MONTHLY_VOLUME_CHANGE_BY_TYPE_SQL = """
+WITH c AS (
+  SELECT d.type, CAST(date_trunc('month', f.open_date) AS DATE) AS month, count(*) AS requests
+  FROM wh_fact_request f LEFT JOIN wh_request_dtl d USING (request_dtl_key) GROUP BY ALL
+)
+SELECT c.type, c.month, c.requests, coalesce(p.requests, 0) AS previous,
+       c.requests - coalesce(p.requests, 0) AS change
+FROM c LEFT JOIN c p ON p.type IS NOT DISTINCT FROM c.type
+  AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = c.month
+"""
+
+TOP_STREETS_SQL = """
+WITH c AS (
+  SELECT l.street_name1, count(*) AS requests
+  FROM wh_fact_request f LEFT JOIN wh_location l USING (location_key)
+  WHERE l.street_name1 <> 'UNKNOWN' GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, street_name1 ASC) AS INTEGER) AS rank,
+       street_name1, requests
+FROM c ORDER BY rank LIMIT 20
+"""
+
+SLA_TARGET_HOURS_BY_TYPE_SQL = f"""
+SELECT d.type, count(*) AS rows,
+       min({_hours_sql(_OPEN_TIME_SQL, 'f.sla_date')}) AS min_hours,
+       avg({_hours_sql(_OPEN_TIME_SQL, 'f.sla_date')}) AS mean_hours,
+       max({_hours_sql(_OPEN_TIME_SQL, 'f.sla_date')}) AS max_hours
+FROM wh_fact_request f LEFT JOIN wh_request_dtl d USING (request_dtl_key)
+WHERE f.sla_date IS NOT NULL
+GROUP BY ALL
+"""
+
+REPEAT_REQUESTS_SAME_LOCATION_SQL = f"""
+WITH r AS (
+  SELECT f.request_id, f.location_key, f.request_dtl_key, {_OPEN_TIME_SQL} AS t
+  FROM wh_fact_request f WHERE f.location_key <> -1 AND f.request_dtl_key <> -1
+), pairs AS (
+  SELECT a.request_id, b.request_id AS previous_request_id,
+         date_diff('microsecond', b.t, a.t) / 3600000000.0 AS hours_since,
+         row_number() OVER (PARTITION BY a.request_id ORDER BY b.t DESC, b.request_id DESC) AS pick
+  FROM r a JOIN r b ON a.location_key = b.location_key AND a.request_dtl_key = b.request_dtl_key
+   AND b.t < a.t AND b.t >= a.t - INTERVAL 168 HOUR
+)
+SELECT request_id, previous_request_id, hours_since FROM pairs WHERE pick = 1
+"""
+
+STAR_VIEW_SQL = """
+WITH dd AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, CAST(d AS DATE) AS date,
+         CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT) AS month
+  FROM generate_series(DATE '2015-01-01', DATE '2040-12-31', INTERVAL 1 DAY) g(d)
+), dt AS (
+  SELECT CAST(s // 3600 * 10000 + s % 3600 // 60 * 100 + s % 60 AS BIGINT) AS time_key,
+         printf('%02d:%02d:%02d', s // 3600, s % 3600 // 60, s % 60) AS time
+  FROM range(86400) g(s)
+)
+SELECT f.request_id, f.case_enquiry_id, f.status, f.on_time, f.closure_reason,
+  od.date AS open_date, od.year AS open_year, od.month AS open_month, ot.time AS open_time,
+  sd.date AS sla_date, sd.year AS sla_year, sd.month AS sla_month, st.time AS sla_time,
+  cd.date AS close_date, cd.year AS close_year, cd.month AS close_month, ct.time AS close_time,
+  s.source, d.case_title, d.subject, d.reason, d.type, d.department, d.queue,
+  l.is_intersection, l.street_name1, l.street_name2, l.neighborhood, l.zipcode, l.latitude, l.longitude,
+  t.neighborhood_services_district, t.police_district, t.fire_district, t.pwd_district,
+  t.city_council_district, t.ward, t.precinct
+FROM wh_fact_request f
+LEFT JOIN dd od ON od.date_key = f.open_date_key LEFT JOIN dt ot ON ot.time_key = f.open_time_key
+LEFT JOIN dd sd ON sd.date_key = f.sla_date_key LEFT JOIN dt st ON st.time_key = f.sla_time_key
+LEFT JOIN dd cd ON cd.date_key = f.close_date_key LEFT JOIN dt ct ON ct.time_key = f.close_time_key
+LEFT JOIN wh_source s ON s.source_key = f.source_key
+LEFT JOIN wh_request_dtl d ON d.request_dtl_key = f.request_dtl_key
+LEFT JOIN wh_location l ON l.location_key = f.location_key
+LEFT JOIN wh_location_dtl t ON t.location_dtl_key = f.location_dtl_key
+"""

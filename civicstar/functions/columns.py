@@ -49,14 +49,38 @@ def truncate_text(c: Column | str, n: int = 255) -> Column:
     return F.substring(blank_to_null(c), 1, n)
 
 
+def timestamp_of_trimmed(t: Column | str) -> Column:
+    """``parse_timestamp`` for text that is already trimmed."""
+    t = col_(t)
+    return F.when(t.rlike(TIMESTAMP_SHAPE), t.try_cast("timestamp_ntz"))
+
+
+def int32_of_trimmed(t: Column | str) -> Column:
+    """``parse_int32`` for text that is already trimmed."""
+    t = col_(t)
+    return F.when(t.rlike(INTEGER_SHAPE), t.try_cast("int"))
+
+
+def coordinate_of_trimmed(t: Column | str) -> Column:
+    """``parse_coordinate`` for text that is already trimmed."""
+    t = col_(t)
+    d = F.when(t.rlike(DECIMAL_SHAPE), t.try_cast("double"))
+    return F.when(~F.isnan(d) & (F.abs(d) < 1000), d)
+
+
+def zipcode_of_int(n: Column | str) -> Column:
+    """Zero-pad a parsed zip code to at least five digits; NULL stays NULL."""
+    n = col_(n)
+    return F.when(n.isNotNull(), F.format_string("%05d", n))
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """Parse trimmed ``yyyy-MM-dd HH:mm:ss`` text as a zone-less timestamp, else NULL.
 
     Impossible dates and times (February 30, 24:00:00) give NULL. The value is cast straight
     to TIMESTAMP_NTZ, so no session time zone or daylight-saving gap can move it.
     """
-    t = trim_blank(c)
-    return F.when(t.rlike(TIMESTAMP_SHAPE), t.try_cast("timestamp_ntz"))
+    return timestamp_of_trimmed(trim_blank(c))
 
 
 def is_valid_timestamp(c: Column | str) -> Column:

@@ -72,10 +72,10 @@ def closure_reason_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late silver rows land after their open time, per landing month."""
-    classified = ST.classify_rows(spark, table_path(sf_dir, "intake_rows"))
-    silver = ST.S.to_silver(classified, keep=("landed_at",)).filter(
-        F.col("open_date").isNotNull()
+    staged = ST.stage_rows_tables(
+        spark, table_path(sf_dir, "intake_rows"), new_run_dir(spark, "late-arrivals")
     )
+    silver = staged.silver(keep=("landed_at",)).filter(F.col("open_date").isNotNull())
     lateness = star.days_between(C.combine_datetime("open_date", "open_time"), F.col("landed_at"))
     return silver.groupBy(F.trunc(F.col("landed_at").cast("date"), "month").alias("landing_month")).agg(
         F.count(F.lit(1)).alias("rows"),

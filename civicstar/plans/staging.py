@@ -53,44 +53,119 @@ def row_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+KIND = "record_kind"
+
+
+class StagedTables:
+    """Silver and quarantine of one staging run, stored as partitions of one written table.
+
+    Staging writes every record once, partitioned by ``record_kind``: silver is the
+    ``silver`` partition and the quarantine the ``rejected`` one. A single write needs no
+    filter on the classification, which Spark would otherwise push below the projections by
+    inlining it (evaluating every trim and parse again); reads prune to one partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, provenance: tuple[str, ...]):
+        self.spark = spark
+        self.path = path
+        self.provenance = provenance
+
+    def _kind(self, kind: str) -> DataFrame:
+        return self.spark.read.parquet(self.path).filter(F.col(KIND) == kind)
+
+    def silver(self, keep: tuple[str, ...] = ()) -> DataFrame:
+        return self._kind(S.KIND_SILVER).select(*S.SILVER_COLUMNS, *keep)
+
+    def quarantine(self) -> DataFrame:
+        """Rejected records: provenance, (for rows) the case id as stored, and the reason."""
+        rejected = self._kind(S.KIND_REJECTED)
+        if "line" in self.provenance:
+            return rejected.select(*self.provenance, F.col("reject_reason").alias("reason"))
+        return rejected.select(
+            *self.provenance, F.col("stored_case_enquiry_id").alias("case_enquiry_id"), F.col("reject_reason").alias("reason")
+        )
+
+    def counts(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).groupBy(KIND).count()
+
+
 def write_staged(
     classified: DataFrame,
-    rejects: DataFrame,
     out_dir: str,
     load_time: _dt.datetime | None,
     mode: str = "overwrite",
-) -> tuple[str, str]:
-    """Write silver and quarantine under ``out_dir``; returns their paths."""
-    silver_path = join_path(out_dir, "silver")
-    quarantine_path = join_path(out_dir, "quarantine")
-    S.to_silver(classified, load_time).write.mode(mode).parquet(silver_path)
-    rejects.write.mode(mode).parquet(quarantine_path)
-    return silver_path, quarantine_path
+) -> StagedTables:
+    """Write every classified record once under ``out_dir/staged``, partitioned by kind.
+
+    Silver rows carry the 35 silver columns and their landing file (and time or line number);
+    rejected rows carry the reason, the case id as stored and, for CSV lines, the raw line.
+    """
+    spark = classified.sparkSession
+    provenance = tuple(
+        c for c in ("landing_file", "landed_at", "line_no") if c in classified.columns
+    )
+    kind = F.col(KIND)
+    extra = [F.col("reject_reason")]
+    if "line" in classified.columns:
+        extra.append(F.when(kind == S.KIND_REJECTED, F.col("line")).alias("line"))
+        provenance = provenance + ("line",)
+    else:
+        extra.append(
+            F.when(kind == S.KIND_REJECTED, F.col("case_enquiry_id")).alias("stored_case_enquiry_id")
+        )
+    staged = classified.select(
+        *S.silver_columns(load_time),
+        *[F.col(c) for c in provenance if c != "line"],
+        *extra,
+        kind,
+    )
+    path = join_path(out_dir, "staged")
+    staged.write.mode(mode).partitionBy(KIND).parquet(path)
+    return StagedTables(spark, path, provenance)
 
 
-def stage_lines(
+def stage_lines_tables(
     spark: SparkSession,
     lines_path: str,
     out_dir: str,
     load_time: _dt.datetime | None = DEFAULT_LOAD_TIME,
     strict: bool = False,
-) -> DataFrame:
-    """Stage a CSV-lines table into ``out_dir``; returns silver as stored.
+) -> StagedTables:
+    """Stage a CSV-lines table into ``out_dir``; returns the stored silver and quarantine.
 
     With ``strict`` the job first looks for a rejected record and, if there is one, fails
     with an error naming it before anything is written.
     """
     classified = classify_lines(spark, lines_path)
-    rejects = line_rejects(classified)
     if strict:
-        first = rejects.orderBy("landing_file", "line_no").limit(1).collect()
+        first = line_rejects(classified).orderBy("landing_file", "line_no").limit(1).collect()
         if first:
             r = first[0]
             raise RejectedRecordError(
                 f"rejected record {r.landing_file} line {r.line_no}: {r.reason}"
             )
-    silver_path, _ = write_staged(classified, rejects, out_dir, load_time)
-    return spark.read.parquet(silver_path)
+    return write_staged(classified, out_dir, load_time)
+
+
+def stage_lines(
+    spark: SparkSession,
+    lines_path: str,
+    out_dir: str,
+    load_time: _dt.datetime | None = DEFAULT_LOAD_TIME,
+    strict: bool = False,
+) -> DataFrame:
+    """Stage a CSV-lines table into ``out_dir``; returns silver as stored."""
+    return stage_lines_tables(spark, lines_path, out_dir, load_time, strict).silver()
+
+
+def stage_rows_tables(
+    spark: SparkSession,
+    rows_path: str,
+    out_dir: str,
+    load_time: _dt.datetime | None = DEFAULT_LOAD_TIME,
+) -> StagedTables:
+    """Stage a bronze Parquet table into ``out_dir``; returns the stored silver and quarantine."""
+    return write_staged(classify_rows(spark, rows_path), out_dir, load_time)
 
 
 def stage_rows(
@@ -100,9 +175,7 @@ def stage_rows(
     load_time: _dt.datetime | None = DEFAULT_LOAD_TIME,
 ) -> DataFrame:
     """Stage a bronze Parquet table into ``out_dir``; returns silver as stored."""
-    classified = classify_rows(spark, rows_path)
-    silver_path, _ = write_staged(classified, row_rejects(classified), out_dir, load_time)
-    return spark.read.parquet(silver_path)
+    return stage_rows_tables(spark, rows_path, out_dir, load_time).silver()
 
 
 # ---------------------------------------------------------------------------------------
@@ -131,19 +204,13 @@ def stage_requests_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rejected CSV record with its first failing check, as written to the quarantine."""
     out = new_run_dir(spark, "quarantine-csv")
-    classified = classify_lines(spark, table_path(sf_dir, "intake_lines"))
-    path = join_path(out, "quarantine")
-    line_rejects(classified).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stage_lines_tables(spark, table_path(sf_dir, "intake_lines"), out).quarantine()
 
 
 def quarantine_rejects_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rejected bronze Parquet row with its first failing check, as quarantined."""
     out = new_run_dir(spark, "quarantine-parquet")
-    classified = classify_rows(spark, table_path(sf_dir, "intake_rows"))
-    path = join_path(out, "quarantine")
-    row_rejects(classified).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stage_rows_tables(spark, table_path(sf_dir, "intake_rows"), out).quarantine()
 
 
 def reject_counts_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:

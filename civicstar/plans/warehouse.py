@@ -189,9 +189,8 @@ def load_bronze_subset(
     from civicstar.sources.bronze import bronze_from_rows
 
     classified = S.classify(bronze_from_rows(rows, ("landing_file", "landed_at")))
-    out_dir = join_path(wh.root, f"staging-{tag}")
-    silver_path, _ = ST.write_staged(classified, ST.row_rejects(classified), out_dir, load_time)
-    return run_load(spark, wh, silver=spark.read.parquet(silver_path), load_time=load_time)
+    staged = ST.write_staged(classified, join_path(wh.root, f"staging-{tag}"), load_time)
+    return run_load(spark, wh, silver=staged.silver(), load_time=load_time)
 
 
 # ---------------------------------------------------------------------------------------
@@ -213,10 +212,7 @@ def requests_by_month_and_source(
 
     wh = empty_warehouse(spark, "monthly-by-source")
     classified = S.classify(bronze_from_rows(bronze))
-    silver_path, _ = ST.write_staged(
-        classified, ST.row_rejects(classified), join_path(wh.root, "staging"), load_time
-    )
-    silver = spark.read.parquet(silver_path)
+    silver = ST.write_staged(classified, join_path(wh.root, "staging"), load_time).silver()
     calendar = load_calendar(spark, wh)
     dim_source = load_dimension(spark, wh, D.DIM_SOURCE, silver)
     values = FX.fact_values()

@@ -28,6 +28,20 @@ _RECORD_SCHEMA = T.StructType(
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before per-row cleaning, when the scan gives fewer tasks.
+
+    A Parquet file is split by row groups, so one large row group is read by one task and
+    all the trimming and parsing would run on a single core. Below the session's default
+    parallelism the rows are redistributed round-robin; an input of many files or row
+    groups already has enough tasks and is left alone (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def bronze_from_rows(rows: DataFrame, provenance: tuple[str, ...] = ()) -> DataFrame:
     """Bronze from a table whose first 30 columns are the export fields, in export order.
 
@@ -47,7 +61,7 @@ def read_bronze_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a bronze Parquet export, keeping ``landing_file`` and ``landed_at`` when present."""
     rows = spark.read.parquet(path)
     provenance = tuple(c for c in ("landing_file", "landed_at") if c in rows.columns)
-    return bronze_from_rows(rows, provenance)
+    return spread(bronze_from_rows(rows, provenance))
 
 
 def strip_line_break(line: Column | str) -> Column:
@@ -75,7 +89,8 @@ def parse_csv_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_intake_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of CSV lines (landing_file, line_no, line) and split every line."""
-    return parse_csv_lines(spark.read.parquet(path).select("landing_file", "line_no", "line"))
+    lines = spark.read.parquet(path).select("landing_file", "line_no", "line")
+    return parse_csv_lines(spread(lines))
 
 
 def read_bronze_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -49,10 +49,9 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files: int | None =
     return reader.parquet(landing_dir)
 
 
-def _staged_batch(batch: DataFrame, load_time) -> DataFrame:
-    """Silver rows of a micro-batch with their landing file and time kept alongside."""
-    classified = S.classify(bronze_from_rows(batch, PROVENANCE))
-    return classified
+def _classify_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch of export rows, classified for staging."""
+    return S.classify(bronze_from_rows(batch, PROVENANCE))
 
 
 def first_file_rows(silver: DataFrame) -> DataFrame:
@@ -67,14 +66,10 @@ def load_request_batch(
     spark: SparkSession, wh: Warehouse, batch: DataFrame, batch_id: int, load_time
 ) -> None:
     """Stage one micro-batch, append new members, then facts of first-seen cases."""
-    classified = _staged_batch(batch, load_time)
     out_dir = join_path(wh.root, "batches", f"batch_id={batch_id}")
-    silver_path, _ = ST.write_staged(classified, ST.row_rejects(classified), out_dir, load_time)
-    prov_path = join_path(out_dir, "arrivals")
-    S.to_silver(classified, load_time, keep=PROVENANCE).write.mode("overwrite").parquet(prov_path)
-    silver = spark.read.parquet(silver_path)
-    dims = W.load_dimensions(spark, wh, silver)
-    first_rows = first_file_rows(spark.read.parquet(prov_path)).select(*SILVER_COLUMNS)
+    staged = ST.write_staged(_classify_batch(batch), out_dir, load_time)
+    dims = W.load_dimensions(spark, wh, staged.silver())
+    first_rows = first_file_rows(staged.silver(keep=PROVENANCE)).select(*SILVER_COLUMNS)
     W.load_facts(spark, wh, first_rows, dims)
 
 
@@ -104,8 +99,10 @@ def deliver_first_seen(
     spark: SparkSession, out_path: str, batch: DataFrame, batch_id: int, load_time
 ) -> None:
     """Append the first-seen silver row of every case id not delivered by earlier batches."""
-    classified = _staged_batch(batch, load_time)
-    silver = S.to_silver(classified, load_time, keep=PROVENANCE)
+    staged = ST.write_staged(
+        _classify_batch(batch), join_path(out_path + "_staging", f"batch_id={batch_id}"), load_time
+    )
+    silver = staged.silver(keep=PROVENANCE)
     keys = [asc_nulls_last_key(F.col("landed_at")), asc_nulls_last_key(F.col("landing_file"))]
     keys += [asc_nulls_last_key(F.col(c)) for c in SILVER_COLUMNS]
     best = pick_first(silver, ["case_enquiry_id"], keys, list(SILVER_COLUMNS))

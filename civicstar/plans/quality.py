@@ -138,6 +138,35 @@ def fact_referential_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def stale_open_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored facts whose status is not CLOSED while the intake's latest version is closed.
+
+    Facts are insert-only, so a case loaded while open stays open; this lists the cases a
+    refresh would change: one row per stored fact row with its request id and status, and
+    the latest intake version's status, closed date and closed time. The intake is reduced
+    to one row per case with the map-side combined ``latest_version`` before the join.
+    """
+    latest = latest_version(staged_silver(spark, sf_dir, "stale-open")).select(
+        "case_enquiry_id",
+        F.col("case_status").alias("latest_status"),
+        F.col("closed_date").alias("latest_closed_date"),
+        F.col("closed_time").alias("latest_closed_time"),
+    )
+    fact = star.read_fact(spark, sf_dir).select(
+        "request_id", "case_enquiry_id", F.col("status").alias("stored_status")
+    )
+    stale = F.coalesce(F.col("stored_status"), F.lit("")) != F.lit("CLOSED")
+    return (
+        fact.filter(stale)
+        .join(latest, "case_enquiry_id")
+        .filter(F.col("latest_status") == "CLOSED")
+        .select(
+            "request_id", "case_enquiry_id", "stored_status", "latest_status",
+            "latest_closed_date", "latest_closed_time",
+        )
+    )
+
+
 def dimension_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per stored dimension: members, largest key, unknown member, repeated keys."""
     rows = []

@@ -83,6 +83,21 @@ def test_closure_reason_summary(spark, sf_mid, silver_rows):
     assert got == {h: (n, len(cases[h])) for h, n in rows.items()}
 
 
+def test_stale_open_cases(spark, sf_mid):
+    latest = {r.case_enquiry_id: r for r in quality.dedupe_requests(spark, sf_mid).collect()}
+    fact = pd.read_parquet(os.path.join(sf_mid, "wh_fact_request.parquet"))
+    want = set()
+    for rec in fact.to_dict("records"):
+        v = latest.get(rec["case_enquiry_id"])
+        if rec["status"] != "CLOSED" and v is not None and v.case_status == "CLOSED":
+            want.add((rec["request_id"], rec["case_enquiry_id"], rec["status"], v.closed_date))
+    got = {
+        (r.request_id, r.case_enquiry_id, r.stored_status, r.latest_closed_date)
+        for r in quality.stale_open_cases(spark, sf_mid).collect()
+    }
+    assert got == want and want
+
+
 def test_staging_laws(spark, sf_mid):
     recon = quality_rows = ST.intake_reconciliation(spark, sf_mid).collect()
     assert all(r.header_rows + r.rejected + r.silver_rows == r.rows for r in recon)

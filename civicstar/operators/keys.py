@@ -67,16 +67,17 @@ def number_rows(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # One row per partition: bounded by the partition count, never by the data.
-    counts = dict(ranged.groupBy(_PID).count().collect())
+    counts = sorted(ranged.groupBy(_PID).count().collect())
     offsets, running = [], 0
-    for p in range(max(counts) + 1 if counts else 0):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    if offsets:
-        offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PID) + 1)
-    else:
-        offset = F.lit(0)
-    numbered = ranged.withColumn(
-        key, (F.lit(start) + offset + F.col(_POS) + 1).cast("long")
-    ).drop(_PID, _POS)
+    for pid_value, count in counts:
+        offsets.append((pid_value, running))
+        running += count
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets, f"{_PID} int, _key_offset bigint")
+    # The offset table has one row per partition, so broadcasting it is bounded.
+    numbered = (
+        ranged.join(F.broadcast(table), _PID, "inner")
+        .withColumn(key, (F.lit(start) + F.col("_key_offset") + F.col(_POS) + 1).cast("long"))
+        .drop(_PID, _POS, "_key_offset")
+    )
     return NumberedRows(numbered, ranged)

@@ -158,6 +158,38 @@ def stage_lines(
     return stage_lines_tables(spark, lines_path, out_dir, load_time, strict).silver()
 
 
+CSV_PRUNING_CONF = "spark.sql.csv.parser.columnPruning.enabled"
+
+
+def stage_csv_files(
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    load_time: _dt.datetime | None = DEFAULT_LOAD_TIME,
+    multi_line: bool = False,
+) -> StagedTables:
+    """Stage export CSV files (a file, folder or glob) read with Spark's CSV file reader.
+
+    With column pruning on, the CSV reader parses only the fields a query uses and stops
+    flagging records with too few or too many fields; it is switched off while the staging
+    write runs, then restored. ``multi_line`` keeps a quoted line break inside its record
+    (each file is then read by one task).
+    """
+    from civicstar.sources.bronze import read_bronze_csv
+
+    bronze = read_bronze_csv(spark, path, multi_line=multi_line)
+    classified = S.classify(bronze, field_count_ok=F.col("field_count_ok"))
+    previous = spark.conf.get(CSV_PRUNING_CONF, None)
+    spark.conf.set(CSV_PRUNING_CONF, "false")
+    try:
+        return write_staged(classified.drop("field_count_ok"), out_dir, load_time)
+    finally:
+        if previous is None:
+            spark.conf.unset(CSV_PRUNING_CONF)
+        else:
+            spark.conf.set(CSV_PRUNING_CONF, previous)
+
+
 def stage_rows_tables(
     spark: SparkSession,
     rows_path: str,

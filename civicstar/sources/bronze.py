@@ -104,8 +104,10 @@ def read_bronze_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     if multi_line:
         reader = reader.option("multiLine", "true")
     df = reader.csv(path)
+    # A landing folder laid out as landing_file=<name>/ partitions names each file's rows.
+    landing = F.col("landing_file") if "landing_file" in df.columns else F.col("_metadata.file_name")
     return df.select(
         *[F.col(name) for name in BRONZE_FIELDS],
-        F.col("_metadata.file_name").alias("landing_file"),
+        landing.alias("landing_file"),
         F.col(CORRUPT_COLUMN).isNull().alias("field_count_ok"),
     )

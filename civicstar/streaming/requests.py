@@ -29,7 +29,7 @@ from civicstar.operators.dedupe import asc_nulls_last_key, pick_first
 from civicstar.plans import staging as ST
 from civicstar.plans import warehouse as W
 from civicstar.schemas import BRONZE_FIELDS, SILVER_COLUMNS
-from civicstar.sources.bronze import bronze_from_rows
+from civicstar.sources.bronze import bronze_from_rows, spread
 from civicstar.sources.tables import Warehouse, join_path, path_exists
 
 PROVENANCE = ("landing_file", "landed_at")
@@ -51,7 +51,7 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files: int | None =
 
 def _classify_batch(batch: DataFrame) -> DataFrame:
     """A micro-batch of export rows, classified for staging."""
-    return S.classify(bronze_from_rows(batch, PROVENANCE))
+    return S.classify(spread(bronze_from_rows(batch, PROVENANCE)))
 
 
 def first_file_rows(silver: DataFrame) -> DataFrame:

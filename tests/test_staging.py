@@ -67,6 +67,30 @@ def test_golden_csv(spark):
     assert 6 + 2 + 2 + 2 == classified.count()
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_csv_files(spark, tmp_path, multi_line):
+    # Made-up export file: the golden lines plus a note whose quoted line break spans two lines.
+    broken = (
+        '1009,2024-01-15 10:00:00,,,ontime,Open,"first line\nsecond line",T,S,R,Ty,Q,D,,,L,1,1A,1,'
+        "A1,N,1,1,0001,1 A St,02100,42.1,-71.1,,Web"
+    )
+    (tmp_path / "export_1.csv").write_text(GOLDEN_CSV + broken + "\n")
+    staged = ST.stage_csv_files(
+        spark, str(tmp_path), new_run_dir(spark, "t-files"), multi_line=multi_line
+    )
+    silver = {r.case_enquiry_id: r for r in staged.silver().collect()}
+    rejects = sorted(r.reason for r in staged.quarantine().collect())
+    assert {"1001", "1002", "1003", "1004", "1005"} <= set(silver)
+    assert all(r.landing_file == "export_1.csv" for r in staged.quarantine().collect())
+    if multi_line:
+        assert silver["1009"].closure_reason == "first line\nsecond line"
+        assert rejects == ["field_count", "open_dt"]
+    else:
+        # Read line by line, the broken note gives two short records.
+        assert "1009" not in silver
+        assert rejects == ["field_count", "field_count", "field_count", "open_dt"]
+
+
 def test_strict_mode_names_the_record(spark):
     path = write_lines(spark, golden_lines(spark))
     out = new_run_dir(spark, "test-strict")

@@ -98,7 +98,11 @@ def test_strict_mode_names_the_record(spark):
         ST.stage_lines(spark, path, out, strict=True)
     from civicstar.sources.tables import path_exists
 
-    assert not path_exists(spark, out + "/silver")
+    assert not path_exists(spark, out + "/staged")
+    # Without the bad records the same job writes silver.
+    clean = golden_lines(spark).filter(~F.col("line_no").isin(8, 9))
+    staged = ST.stage_lines(spark, write_lines(spark, clean), out, strict=True)
+    assert path_exists(spark, out + "/staged") and staged.count() == 5
 
 
 def _pandas_silver(rows: pd.DataFrame) -> list[tuple]:
@@ -116,7 +120,7 @@ def _normalize(rows):
     return sorted((tuple("\0NULL" if v is None else str(v) for v in r) for r in rows))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_parquet_staging_matches_row_rules(spark, data_dir, scale):
     path = os.path.join(data_dir, scale, "intake_rows.parquet")
     bronze = pd.read_parquet(path)

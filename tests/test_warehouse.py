@@ -131,3 +131,26 @@ def test_incremental_load_invariants(spark, sf_small):
         orphans = fact.filter(F.col(spec.key) != -1).join(dim, spec.key, "left_anti")
         assert orphans.isEmpty(), spec.name
     assert fact.count() == stored.count() + new.count()
+
+
+def test_build_independent_of_partitioning_and_time_zone(spark, sf_small):
+    """The same input gives the same warehouse under other shuffle widths and session zones."""
+    bronze = os.path.join(sf_small, "intake_rows.parquet")
+    results = []
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for parts, zone in (("8", "UTC"), ("3", "America/New_York"), ("17", "Asia/Kolkata")):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            wh = W.empty_warehouse(spark, f"t-invariant-{parts}")
+            result = W.run_load(spark, wh, bronze)
+            snapshot = {
+                t: sorted(tuple(r) for r in result.tables[t].drop(*(["db_created_datetime"] if t == "silver" else [])).collect())
+                for t in (W.FACT,) + tuple(s.name for s in D.MEMBER_DIMENSIONS)
+            }
+            results.append(snapshot)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+    assert results[0] == results[1] == results[2]

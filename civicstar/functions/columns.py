@@ -153,6 +153,20 @@ def time_key_from_millis(ms: Column | str) -> Column:
     return F.coalesce(key.cast("long"), F.lit(-1).cast("long"))
 
 
+def date_from_epoch_day(days: Column | str) -> Column:
+    """A date from days since 1970-01-01, with no time zone involved."""
+    return F.date_from_unix_date(col_(days).cast("int"))
+
+
+def time_text_from_millis(ms: Column | str) -> Column:
+    """``HH:mm:ss`` text of milliseconds since midnight; NULL stays NULL."""
+    s = F.floor(col_(ms) / 1000)
+    return F.when(
+        s.isNotNull(),
+        F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60),
+    )
+
+
 def time_text_from_key(k: Column | str) -> Column:
     """``HH:mm:ss`` text of an ``HHmmss`` key."""
     k = col_(k)

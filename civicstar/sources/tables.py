@@ -23,11 +23,14 @@ def shared_dir(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir``. Only a local session without that setting gets
     a fresh temporary folder (and the setting is filled in); a cluster must name one.
     """
-    conf = spark.sparkContext.getConf()
-    found = conf.get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    found = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if found:
         return found
-    master = spark.sparkContext.master or ""
+    chosen = getattr(sc, "_civicstar_local_dir", None)
+    if chosen:
+        return chosen
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
@@ -35,10 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
         )
     import tempfile
 
-    local = tempfile.mkdtemp(prefix="civicstar-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    chosen = tempfile.mkdtemp(prefix="civicstar-")
+    sc.setCheckpointDir(chosen)
+    sc._civicstar_local_dir = chosen
+    return chosen
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

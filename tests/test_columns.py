@@ -98,3 +98,11 @@ def test_calendar_keys(spark):
     assert keys == [20401231, -1, -1]
     df = spark.createDataFrame([(0,), (None,), (86399000,)], "ms bigint")
     assert [r[0] for r in df.select(C.time_key_from_millis("ms")).collect()] == [0, -1, 235959]
+
+
+def test_decode_epoch_day_and_millis(spark):
+    df = spark.createDataFrame([(19737, 30605000), (None, None), (-1, 0)], "d int, ms bigint")
+    rows = df.select(C.date_from_epoch_day("d"), C.time_text_from_millis("ms")).collect()
+    assert [tuple(r) for r in rows] == [
+        (dt.date(2024, 1, 15), "08:30:05"), (None, None), (dt.date(1969, 12, 31), "00:00:00"),
+    ]

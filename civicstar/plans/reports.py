@@ -1,20 +1,29 @@
 """Dashboard reports over the stored star schema.
 
-Each report is one declarative query: a pruned scan of the fact, left joins to the member
-columns it needs, and a grouped aggregate (partial aggregation happens before the shuffle).
-Windows run only over already-aggregated rows, whose count is bounded by the number of
-groups (days, months, types), never over fact rows — except where a report needs each fact
-row's neighbours, which is bucketed by time so no single task takes a hot group whole.
+Each report is one declarative query over a pruned scan of the fact. Reports that group by
+member attributes aggregate the fact by surrogate key first (combined map-side), join the
+member columns to that much smaller aggregate, and re-aggregate — so a large dimension never
+forces a shuffle of every fact row. Windows run only over already-aggregated rows, whose
+count is bounded by the number of groups (days, months, types), never over fact rows —
+except where a report needs each fact row's neighbours, which is bucketed by time so no
+single task takes a hot group whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstar.functions import columns as C
 from civicstar.plans import star
-from civicstar.plans.star import hours_between, month_start, open_time, read_fact, with_members
+from civicstar.plans.star import (
+    hours_between,
+    members_of_aggregate,
+    month_start,
+    open_time,
+    read_fact,
+    with_members,
+)
 
 AS_OF = "2019-12-31 23:59:59"
 CLOSED = "CLOSED"
@@ -25,61 +34,93 @@ def _open_year():
     return F.year("open_date").cast("int").alias("open_year")
 
 
+def _rows() -> Column:
+    return F.count(F.lit(1))
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).cast("long").alias(name)
+
+
 def request_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests, closures, on-time rate and mean hours to close per open year and channel."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"source": ["source"]})
     h = hours_between(open_time(), F.col("close_date"))
-    return rows.groupBy(_open_year(), "source").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.count_if(F.col("status") == CLOSED).alias("closed_count"),
-        (F.count_if(F.col("on_time") == ONTIME) / F.count(F.lit(1))).alias("on_time_rate"),
-        F.avg(F.when(F.col("close_date").isNotNull(), h)).alias("mean_hours_to_close"),
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["source_key"], {"open_year": _open_year()},
+        {
+            "request_count": _rows(),
+            "closed_count": F.count_if(F.col("status") == CLOSED),
+            "on_time": F.count_if(F.col("on_time") == ONTIME),
+            "hours": F.sum(h),
+            "closes": F.count(F.when(F.col("close_date").isNotNull(), h)),
+        },
+        {"source": ["source"]},
+    )
+    return rows.groupBy("open_year", "source").agg(
+        _total("request_count"), _total("closed_count"), _total("on_time"),
+        F.sum("hours").alias("hours"), _total("closes"),
+    ).select(
+        "open_year", "source", "request_count", "closed_count",
+        (F.col("on_time") / F.col("request_count")).alias("on_time_rate"),
+        F.when(F.col("closes") > 0, F.col("hours") / F.col("closes")).alias("mean_hours_to_close"),
     )
 
 
 def monthly_requests_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests per year, month and intake channel."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"source": ["source"]})
-    return rows.groupBy(
-        F.year("open_date").cast("int").alias("year"),
-        F.month("open_date").cast("int").alias("month"),
-        "source",
-    ).agg(F.count(F.lit(1)).alias("requests"))
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["source_key"],
+        {
+            "year": F.year("open_date").cast("int"),
+            "month": F.month("open_date").cast("int"),
+        },
+        {"requests": _rows()},
+        {"source": ["source"]},
+    )
+    return rows.groupBy("year", "month", "source").agg(_total("requests"))
 
 
 def requests_by_neighborhood_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly requests and closures per neighborhood."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"location": ["neighborhood"]})
-    return rows.groupBy("neighborhood", month_start("open_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status") == CLOSED).alias("closed"),
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["location_key"],
+        {"month": month_start("open_date")},
+        {"requests": _rows(), "closed": F.count_if(F.col("status") == CLOSED)},
+        {"location": ["neighborhood"]},
     )
+    return rows.groupBy("neighborhood", "month").agg(_total("requests"), _total("closed"))
 
 
 def on_time_rate_by_department(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of requests handled on time per department and open year."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"request_dtl": ["department"]})
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["request_dtl_key"],
+        {"open_year": _open_year()},
+        {"requests": _rows(), "on_time": F.count_if(F.col("on_time") == ONTIME)},
+        {"request_dtl": ["department"]},
+    )
     return (
-        rows.groupBy("department", _open_year())
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.col("on_time") == ONTIME).alias("on_time"),
-        )
+        rows.groupBy("department", "open_year")
+        .agg(_total("requests"), _total("on_time"))
         .withColumn("on_time_rate", F.col("on_time") / F.col("requests"))
     )
 
 
 def sla_breach_by_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per work queue: requests, closed requests with a target, and those that missed it."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"request_dtl": ["queue"]})
     eligible = F.col("sla_date").isNotNull() & F.col("close_date").isNotNull()
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["request_dtl_key"], {},
+        {
+            "requests": _rows(),
+            "eligible": F.count_if(eligible),
+            "breached": F.count_if(eligible & (F.col("close_date") > F.col("sla_date"))),
+        },
+        {"request_dtl": ["queue"]},
+    )
     return (
         rows.groupBy("queue")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(eligible).alias("eligible"),
-            F.count_if(eligible & (F.col("close_date") > F.col("sla_date"))).alias("breached"),
-        )
+        .agg(_total("requests"), _total("eligible"), _total("breached"))
         .withColumn(
             "breach_rate",
             F.when(F.col("eligible") > 0, F.col("breached") / F.col("eligible")),
@@ -89,16 +130,13 @@ def sla_breach_by_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def request_rollup_by_area(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests by neighborhood and ward, with neighborhood subtotals and a grand total."""
-    rows = with_members(
-        spark,
-        sf_dir,
-        read_fact(spark, sf_dir),
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["location_key", "location_dtl_key"], {},
+        {"requests": _rows(), "closed": F.count_if(F.col("status") == CLOSED)},
         {"location": ["neighborhood"], "location_dtl": ["ward"]},
     ).withColumn("ward", F.coalesce(F.col("ward"), F.lit(-1).cast("long")))
     agg = rows.rollup("neighborhood", "ward").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status") == CLOSED).alias("closed"),
-        F.grouping_id().alias("_gid"),
+        _total("requests"), _total("closed"), F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
     return agg.select(
@@ -108,13 +146,12 @@ def request_rollup_by_area(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_request_types_by_neighborhood(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent request types in each neighborhood (ties: type ascending)."""
-    rows = with_members(
-        spark,
-        sf_dir,
-        read_fact(spark, sf_dir),
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["location_key", "request_dtl_key"], {},
+        {"requests": _rows()},
         {"location": ["neighborhood"], "request_dtl": ["type"]},
     )
-    counts = rows.groupBy("neighborhood", "type").agg(F.count(F.lit(1)).alias("requests"))
+    counts = rows.groupBy("neighborhood", "type").agg(_total("requests"))
     # The window runs over (neighborhood, type) counts, one row per pair, not over facts.
     w = Window.partitionBy("neighborhood").orderBy(F.desc("requests"), F.asc_nulls_last("type"))
     return (
@@ -135,8 +172,11 @@ def hourly_request_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each intake channel's share of the year's requests."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"source": ["source"]})
-    counts = rows.groupBy(_open_year(), "source").agg(F.count(F.lit(1)).alias("requests"))
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["source_key"], {"open_year": _open_year()},
+        {"requests": _rows()}, {"source": ["source"]},
+    )
+    counts = rows.groupBy("open_year", "source").agg(_total("requests"))
     # Window over (year, channel) counts only.
     year_total = F.sum("requests").over(Window.partitionBy("open_year"))
     return counts.withColumn("share", F.col("requests") / year_total)
@@ -226,31 +266,33 @@ def open_case_aging(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> Dat
     band = (
         F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
     )
-    return (
-        rows.filter(is_open)
-        .groupBy("department", band.alias("band"))
-        .agg(F.count(F.lit(1)).alias("requests"))
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir).filter(is_open), ["request_dtl_key"],
+        {"band": band}, {"requests": _rows()}, {"request_dtl": ["department"]},
     )
+    return rows.groupBy("department", "band").agg(_total("requests"))
 
 
 def requests_by_grid_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests per open year and 0.01-degree map cell (exact decimal arithmetic)."""
-    rows = with_members(
-        spark, sf_dir, read_fact(spark, sf_dir), {"location": ["latitude", "longitude"]}
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["location_key"], {"open_year": _open_year()},
+        {"requests": _rows()}, {"location": ["latitude", "longitude"]},
     ).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return rows.groupBy(
-        _open_year(),
+        "open_year",
         F.floor(F.col("latitude") * 100).cast("long").alias("cell_lat"),
         F.floor(F.col("longitude") * 100).cast("long").alias("cell_lon"),
-    ).agg(F.count(F.lit(1)).alias("requests"))
+    ).agg(_total("requests"))
 
 
 def monthly_volume_change_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests per type and month against the calendar month before."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"request_dtl": ["type"]})
-    counts = rows.groupBy("type", month_start("open_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("requests")
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["request_dtl_key"],
+        {"month": month_start("open_date")}, {"requests": _rows()}, {"request_dtl": ["type"]},
     )
+    counts = rows.groupBy("type", "month").agg(_total("requests"))
     prev = counts.select(
         F.col("type").alias("p_type"),
         F.add_months("month", 1).alias("p_month"),
@@ -272,11 +314,14 @@ def monthly_volume_change_by_type(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def top_streets(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` streets with the most requests (ties: street ascending)."""
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"location": ["street_name1"]})
+    rows = members_of_aggregate(
+        spark, sf_dir, read_fact(spark, sf_dir), ["location_key"], {},
+        {"requests": _rows()}, {"location": ["street_name1"]},
+    )
     counts = (
         rows.filter(F.col("street_name1") != C.UNKNOWN)
         .groupBy("street_name1")
-        .agg(F.count(F.lit(1)).alias("requests"))
+        .agg(_total("requests"))
     )
     # A top-k report: the limit is the feature; Spark keeps k rows per task, then merges.
     top = counts.orderBy(F.desc("requests"), F.asc("street_name1")).limit(k)
@@ -310,16 +355,19 @@ def distinct_locations_by_month_approx(spark: SparkSession, sf_dir: str) -> Data
 
 def sla_target_hours_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Smallest, mean and largest service-level target length (hours) per request type."""
-    rows = with_members(
+    h = hours_between(open_time(), F.col("sla_date"))
+    rows = members_of_aggregate(
         spark, sf_dir, read_fact(spark, sf_dir).filter(F.col("sla_date").isNotNull()),
+        ["request_dtl_key"], {},
+        {"rows": _rows(), "lo": F.min(h), "total": F.sum(h), "hi": F.max(h)},
         {"request_dtl": ["type"]},
     )
-    h = hours_between(open_time(), F.col("sla_date"))
     return rows.groupBy("type").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(h).alias("min_hours"),
-        F.avg(h).alias("mean_hours"),
-        F.max(h).alias("max_hours"),
+        _total("rows"), F.min("lo").alias("min_hours"), F.sum("total").alias("total"),
+        F.max("hi").alias("max_hours"),
+    ).select(
+        "type", "rows", "min_hours", (F.col("total") / F.col("rows")).alias("mean_hours"),
+        "max_hours",
     )
 
 

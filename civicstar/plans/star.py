@@ -45,6 +45,29 @@ def with_members(
     return out
 
 
+def members_of_aggregate(
+    spark: SparkSession,
+    sf_dir: str,
+    fact: DataFrame,
+    keys: list[str],
+    groups: dict[str, Column],
+    measures: dict[str, Column],
+    wanted: dict[str, list[str]],
+) -> DataFrame:
+    """Aggregate the fact by member keys first, then join the member columns.
+
+    Catalyst does not move an aggregate below a join, so grouping fact rows by a dimension
+    attribute would join (and for a large dimension, shuffle) every fact row. Grouping by the
+    surrogate keys and the fact-side groups first is combined map-side and leaves at most one
+    row per (key, group); the join then sees those rows, and the caller re-aggregates the
+    additive ``measures`` (counts and sums with ``sum``, extremes with ``min``/``max``).
+    """
+    partial = fact.groupBy(*[F.col(k) for k in keys], *[e.alias(n) for n, e in groups.items()]).agg(
+        *[e.alias(n) for n, e in measures.items()]
+    )
+    return with_members(spark, sf_dir, partial, wanted)
+
+
 def open_time(fact: DataFrame | None = None) -> Column:
     """open_date plus the time of open_time_key; midnight when the time key is -1."""
     return C.combine_datetime("open_date", C.millis_from_time_key("open_time_key"))

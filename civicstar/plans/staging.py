@@ -248,10 +248,15 @@ def quarantine_rejects_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reject_counts_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected CSV records per first failing check."""
     classified = classify_lines(spark, table_path(sf_dir, "intake_lines"))
+    # Conditional counts in one pass: a filter on the classification would be pushed into
+    # the scan by inlining it, evaluating every rule twice.
+    reason = F.col("reject_reason")
+    counts = classified.agg(*[F.count_if(reason == r).alias(r) for r in S.REJECT_REASONS])
+    stacked = ", ".join(f"'{r}', `{r}`" for r in S.REJECT_REASONS)
     return (
-        line_rejects(classified)
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("rejects"))
+        counts.selectExpr(f"stack({len(S.REJECT_REASONS)}, {stacked}) as (reason, rejects)")
+        .filter(F.col("rejects") > 0)
+        .select("reason", F.col("rejects").cast("long"))
     )
 
 
@@ -272,7 +277,7 @@ def intake_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per landed Parquet file: rows, headers, rejects, silver rows and late silver rows."""
     classified = classify_rows(spark, table_path(sf_dir, "intake_rows"))
     kind = F.col("record_kind")
-    open_date = C.date_part(C.parse_timestamp("open_dt"))
+    open_date = C.date_part(F.col(S.parsed("open_dt")))
     late = (kind == S.KIND_SILVER) & (
         F.date_diff(F.col("landed_at").cast("date"), open_date) > 7
     )

@@ -101,6 +101,14 @@ def test_stale_open_cases(spark, sf_mid):
 def test_staging_laws(spark, sf_mid):
     recon = quality_rows = ST.intake_reconciliation(spark, sf_mid).collect()
     assert all(r.header_rows + r.rejected + r.silver_rows == r.rows for r in recon)
+    staged = ST.stage_rows_tables(
+        spark, os.path.join(sf_mid, "intake_rows.parquet"), new_run_dir(spark, "t-recon")
+    ).silver(keep=("landing_file", "landed_at")).collect()
+    late = Counter(
+        r.landing_file for r in staged
+        if r.open_date is not None and (r.landed_at.date() - r.open_date).days > 7
+    )
+    assert {r.landing_file: r.late_rows for r in recon if r.late_rows} == dict(late)
     total = sum(r.rows for r in quality_rows)
     assert total == spark.read.parquet(os.path.join(sf_mid, "intake_rows.parquet")).count()
     summary = ST.landing_file_summary(spark, sf_mid).collect()

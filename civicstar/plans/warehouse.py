@@ -100,11 +100,17 @@ def load_dimension(
 def load_dimensions(
     spark: SparkSession, wh: Warehouse, silver: DataFrame, location_params: dict | None = None
 ) -> dict[str, DataFrame]:
-    out = {}
-    for spec in D.MEMBER_DIMENSIONS:
+    """Load the four member dimensions; they are independent, so their Spark jobs are
+    submitted concurrently from driver threads and share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(spec: D.DimensionSpec) -> DataFrame:
         params = (location_params or {}) if spec.name == "dim_location" else {}
-        out[spec.name] = load_dimension(spark, wh, spec, silver, **params)
-    return out
+        return load_dimension(spark, wh, spec, silver, **params)
+
+    with ThreadPoolExecutor(max_workers=len(D.MEMBER_DIMENSIONS)) as pool:
+        loaded = list(pool.map(one, D.MEMBER_DIMENSIONS))
+    return {spec.name: table for spec, table in zip(D.MEMBER_DIMENSIONS, loaded)}
 
 
 def largest_request_id(spark: SparkSession, wh: Warehouse) -> int:
@@ -169,10 +175,17 @@ def run_load(
     result.silver = silver
     if stop_after == "silver":
         return result
-    result.tables.update(load_calendar(spark, wh))
     if stop_after == "calendar":
+        result.tables.update(load_calendar(spark, wh))
         return result
-    dims = load_dimensions(spark, wh, silver, location_params)
+    # The calendar and the member dimensions are independent tables: load them concurrently.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        calendar = pool.submit(load_calendar, spark, wh)
+        members = pool.submit(load_dimensions, spark, wh, silver, location_params)
+        result.tables.update(calendar.result())
+        dims = members.result()
     result.tables.update(dims)
     if stop_after == "dimensions":
         return result

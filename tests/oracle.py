@@ -1,4 +1,4 @@
-"""Run DuckDB reference SQL over the Parquet tables and compare with a Spark result."""
+"""Run DuckDB statements of a query over the Parquet tables and compare with a Spark result."""
 
 from __future__ import annotations
 

@@ -64,7 +64,7 @@ def test_number_rows_equals_row_number(spark, partitions):
     numbered = number_rows(df, order, "key", start=100, num_partitions=partitions)
     got = {(r.a, r.b, r.c, r.d): r.key for r in numbered.frame.collect()}
     numbered.release()
-    # A single-task row_number over 3,000 test rows is the reference here.
+    # A single-task row_number over 3,000 test rows gives the expected keys here.
     w = Window.orderBy(*order)
     want = {(r.a, r.b, r.c, r.d): r.k for r in df.select("a", "b", "c", "d", (F.row_number().over(w) + 100).alias("k")).collect()}
     assert got == want

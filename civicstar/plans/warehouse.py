@@ -13,6 +13,7 @@ the range-partitioned numbering of ``operators.keys`` (no single-task window).
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from civicstar import schemas
 from civicstar.operators import calendar as cal
 from civicstar.operators import dimensions as D
 from civicstar.operators import facts as FX
+from civicstar.operators import staging as S
 from civicstar.operators.dedupe import latest_version
 from civicstar.plans import staging as ST
+from civicstar.sources.bronze import bronze_from_rows
 from civicstar.sources.tables import Warehouse, join_path, new_run_dir, table_path
 
 FACT = "fact_request"
@@ -102,8 +105,6 @@ def load_dimensions(
 ) -> dict[str, DataFrame]:
     """Load the four member dimensions; they are independent, so their Spark jobs are
     submitted concurrently from driver threads and share the cluster."""
-    from concurrent.futures import ThreadPoolExecutor
-
     def one(spec: D.DimensionSpec) -> DataFrame:
         params = (location_params or {}) if spec.name == "dim_location" else {}
         return load_dimension(spark, wh, spec, silver, **params)
@@ -179,8 +180,6 @@ def run_load(
         result.tables.update(load_calendar(spark, wh))
         return result
     # The calendar and the member dimensions are independent tables: load them concurrently.
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=2) as pool:
         calendar = pool.submit(load_calendar, spark, wh)
         members = pool.submit(load_dimensions, spark, wh, silver, location_params)
@@ -198,9 +197,6 @@ def load_bronze_subset(
     spark: SparkSession, wh: Warehouse, rows: DataFrame, tag: str, load_time=ST.DEFAULT_LOAD_TIME
 ) -> LoadResult:
     """Stage an in-memory bronze frame (30 export fields first) and load it into ``wh``."""
-    from civicstar.operators import staging as S
-    from civicstar.sources.bronze import bronze_from_rows
-
     classified = S.classify(bronze_from_rows(rows, ("landing_file", "landed_at")))
     staged = ST.write_staged(classified, join_path(wh.root, f"staging-{tag}"), load_time)
     return run_load(spark, wh, silver=staged.silver(), load_time=load_time)
@@ -220,10 +216,7 @@ def requests_by_month_and_source(
     open_date_key and source_key as the fact load does, and counts facts per calendar year and
     month (NULL for key -1) and source member text ('Not Available' for -1).
     """
-    from civicstar.operators import staging as S
-    from civicstar.sources.bronze import bronze_from_rows
-
-    wh = empty_warehouse(spark, "monthly-by-source")
+    wh =empty_warehouse(spark, "monthly-by-source")
     classified = S.classify(bronze_from_rows(bronze))
     silver = ST.write_staged(classified, join_path(wh.root, "staging"), load_time).silver()
     calendar = load_calendar(spark, wh)

@@ -8,6 +8,8 @@ aggregates and an equi-join on weekday.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,44 +96,72 @@ def predict_late_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 8
+HISTORY_WEEKS = 52
 
 
 def forecast_daily_requests(
-    spark: SparkSession, sf_dir: str, horizon_days: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS
+    spark: SparkSession,
+    sf_dir: str,
+    horizon_days: int = HORIZON_DAYS,
+    weeks: int = HISTORY_WEEKS,
+    until: str | None = None,
 ) -> DataFrame:
     """Forecast new requests per day and type for the ``horizon_days`` after the last open date.
 
-    The forecast for a day is the type's mean count on the same weekday over the last
-    ``weeks`` weeks of history (days without requests count as zero).
+    forecast(type, day) = level(type) * factor(weekday of day), where level is the type's mean
+    daily count over the last ``weeks`` weeks of history (quiet days count as zero) and factor
+    is the weekday's mean daily count over the same window divided by the overall mean daily
+    count, pooled over all types so that it stays stable for rare types. ``until`` cuts the
+    history at that date, to backtest the forecast against what happened next.
     """
-    rows = with_members(spark, sf_dir, read_fact(spark, sf_dir), {"request_dtl": ["type"]})
-    last = rows.agg(F.max("open_date")).first()[0]
+    fact = read_fact(spark, sf_dir)
+    if until is not None:
+        fact = fact.filter(F.col("open_date") <= F.lit(until).cast("date"))
+    rows = with_members(spark, sf_dir, fact, {"request_dtl": ["type"]})
+    first, last = rows.agg(F.min("open_date"), F.max("open_date")).first()
     if last is None:
         return spark.createDataFrame(
             [], "type string, day date, weekday int, forecast_requests double"
         )
-    first_history = F.date_sub(F.lit(last), weeks * 7 - 1)
-    recent = rows.filter(F.col("open_date") >= first_history)
-    per_weekday = recent.groupBy("type", F.weekday("open_date").alias("weekday")).agg(
-        (F.count(F.lit(1)) / F.lit(float(weeks))).alias("forecast_requests")
-    )
-    # Every known type on every weekday; a type quiet on a weekday forecasts zero there.
-    type_weekdays = (
-        rows.select("type")
-        .distinct()
-        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    span = min(weeks * 7, (last - first).days + 1)
+    start = F.date_sub(F.lit(last), span - 1)
+    recent = rows.filter(F.col("open_date") >= start)
+    # The window's calendar days, one row each (at most ``weeks`` * 7): how often each weekday
+    # occurs in it, so a partial week does not bias the factor.
+    window_days = spark.range(span).select(
+        F.weekday(F.date_add(start, F.col("id").cast("int"))).alias("weekday")
+    ).groupBy("weekday").agg(F.count(F.lit(1)).alias("occurrences"))
+    by_weekday = recent.groupBy(F.weekday("open_date").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("requests")
     )
-    rates = type_weekdays.join(per_weekday, ["type", "weekday"], "left").select(
-        "type", "weekday", F.coalesce("forecast_requests", F.lit(0.0)).alias("forecast_requests")
+    total = max(recent.count(), 1)
+    # Seven numbers, one per weekday, each computed by the aggregates above.
+    factors = {
+        r.weekday: (r.requests or 0) / r.occurrences / (total / span)
+        for r in window_days.join(by_weekday, "weekday", "left").collect()
+    }
+    level = rows.select("type").distinct().join(
+        recent.groupBy("type").agg((F.count(F.lit(1)) / F.lit(float(span))).alias("level")),
+        "type",
+        "left",
+    ).select("type", F.coalesce("level", F.lit(0.0)).alias("level"))
+    horizon = [last + _dt.timedelta(days=h) for h in range(1, horizon_days + 1)]
+    # Each type row gains its ``horizon_days`` future days (a fixed-size literal list).
+    future = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(day).alias("day"),
+                    F.lit(day.weekday() + 1).alias("weekday"),
+                    F.lit(float(factors.get(day.weekday(), 1.0))).alias("factor"),
+                )
+                for day in horizon
+            ]
+        )
     )
-    days = spark.range(1, horizon_days + 1).select(
-        F.date_add(F.lit(last), F.col("id").cast("int")).alias("day")
-    ).withColumn("weekday", F.weekday("day"))
-    # ``days`` has exactly ``horizon_days`` rows, so broadcasting it is bounded.
-    return rates.join(F.broadcast(days), "weekday", "inner").select(
+    return level.select("type", "level", future.alias("f")).select(
         "type",
-        "day",
-        (F.col("weekday") + 1).cast("int").alias("weekday"),
-        "forecast_requests",
+        F.col("f.day").alias("day"),
+        F.col("f.weekday").cast("int").alias("weekday"),
+        (F.col("level") * F.col("f.factor")).alias("forecast_requests"),
     )

@@ -218,3 +218,55 @@ def test_partitioned_fact_prunes_by_year(spark, sf_mid):
     assert back.drop("open_year").exceptAll(fact).isEmpty() and fact.exceptAll(back.drop("open_year")).isEmpty()
     plan = back.filter(F.col("open_year") == 2017)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(open_year" in plan and "= 2017" in plan
+
+
+def _daily_counts(sf):
+    fact = pd.read_parquet(os.path.join(sf, "wh_fact_request.parquet"))
+    dtl = pd.read_parquet(os.path.join(sf, "wh_request_dtl.parquet"))[["request_dtl_key", "type"]]
+    rows = fact.merge(dtl, on="request_dtl_key", how="left")
+    return rows.groupby(["type", "open_date"]).size().to_dict(), sorted(set(rows["type"]))
+
+
+def test_forecast_matches_level_times_weekday_factor(spark, sf_mid):
+    import datetime as dt
+
+    counts, types = _daily_counts(sf_mid)
+    last = max(d for (_, d) in counts)
+    first = min(d for (_, d) in counts)
+    span = min(models.HISTORY_WEEKS * 7, (last - first).days + 1)
+    window = [last - dt.timedelta(days=k) for k in range(span)]
+    total = sum(n for (t, d), n in counts.items() if d in set(window))
+    per_wd = Counter()
+    occ = Counter(d.weekday() for d in window)
+    for (t, d), n in counts.items():
+        if d >= window[-1]:
+            per_wd[d.weekday()] += n
+    factor = {w: per_wd[w] / occ[w] / (total / span) for w in occ}
+    got = {(r.type, r.day): r.forecast_requests for r in models.forecast_daily_requests(spark, sf_mid).collect()}
+    assert len(got) == len(types) * models.HORIZON_DAYS
+    for t in types:
+        level = sum(n for (tt, d), n in counts.items() if tt == t and d >= window[-1]) / span
+        for h in range(1, models.HORIZON_DAYS + 1):
+            day = last + dt.timedelta(days=h)
+            assert abs(got[(t, day)] - level * factor[day.weekday()]) < 1e-9, (t, day)
+
+
+def test_forecast_backtest_beats_naive(spark, data_dir):
+    """Held out: forecast the last four weeks from the history before them, and compare with
+    the naive forecast that repeats the same weekday of the last history week."""
+    import datetime as dt
+
+    sf = os.path.join(data_dir, "sf0.1")
+    counts, types = _daily_counts(sf)
+    last = max(d for (_, d) in counts)
+    cut = last - dt.timedelta(days=models.HORIZON_DAYS)
+    fc = {(r.type, r.day): r.forecast_requests for r in models.forecast_daily_requests(spark, sf, until=str(cut)).collect()}
+    err_fc = err_naive = 0.0
+    for t in types:
+        for h in range(1, models.HORIZON_DAYS + 1):
+            day = cut + dt.timedelta(days=h)
+            actual = counts.get((t, day), 0)
+            same_weekday = cut - dt.timedelta(days=(cut.weekday() - day.weekday()) % 7)
+            err_fc += abs(fc[(t, day)] - actual)
+            err_naive += abs(counts.get((t, same_weekday), 0) - actual)
+    assert err_fc < err_naive, (err_fc, err_naive)

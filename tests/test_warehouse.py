@@ -154,3 +154,52 @@ def test_build_independent_of_partitioning_and_time_zone(spark, sf_small):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
         spark.conf.set("spark.sql.session.timeZone", old_zone)
     assert results[0] == results[1] == results[2]
+
+
+def test_dimension_load_summary(spark, sf_small):
+    summary = {r.table_name: r for r in W.dimension_load_summary(spark, sf_small).collect()}
+    assert set(summary) == {s.name for s in D.MEMBER_DIMENSIONS} | {W.FACT}
+    for name, r in summary.items():
+        stored = spark.read.parquet(os.path.join(sf_small, f"{W.STORED_TABLES[name]}.parquet"))
+        assert r.rows_before == stored.count()
+        if r.rows_added:
+            assert r.last_new_key - r.first_new_key + 1 == r.rows_added
+            key = "request_id" if name == W.FACT else next(s.key for s in D.MEMBER_DIMENSIONS if s.name == name)
+            assert r.first_new_key == max(stored.agg(F.max(key)).first()[0], 0) + 1
+        else:
+            assert r.first_new_key is None and r.last_new_key is None
+
+
+def test_rerun_adds_nothing(spark, sf_small):
+    rows = {r.table_name: r.rows_added for r in W.rerun_warehouse(spark, sf_small).collect()}
+    assert rows == {t: 0 for t in W.ALL_TABLES}
+
+
+def test_backfill_keeps_first_load(spark, sf_small):
+    intake = spark.read.parquet(os.path.join(sf_small, "intake_rows.parquet"))
+    early = F.col("landed_at") < F.lit("2020-01-01").cast("timestamp_ntz")
+    wh = W.stored_warehouse(spark, sf_small, "t-backfill")
+    first = W.load_bronze_subset(spark, wh, intake.filter(early), "early")
+    first_fact = sorted(tuple(r) for r in first.tables[W.FACT].collect())
+    first_dims = {s.name: sorted(tuple(r) for r in first.tables[s.name].collect()) for s in D.MEMBER_DIMENSIONS}
+    second = W.load_bronze_subset(spark, wh, intake.filter(~early), "late")
+    after = second.tables[W.FACT]
+    assert spark.createDataFrame(first_fact, after.schema).exceptAll(after).isEmpty()
+    for s in D.MEMBER_DIMENSIONS:
+        stored = spark.createDataFrame(first_dims[s.name], second.tables[s.name].schema)
+        assert stored.exceptAll(second.tables[s.name]).isEmpty()
+    first_cases = {r[1] for r in first_fact}
+    added = second.new_facts.select("case_enquiry_id").distinct().collect()
+    assert not first_cases & {r[0] for r in added}
+    full = W.backfill_in_two_loads(spark, sf_small)
+    assert sorted(tuple(r) for r in full.collect()) == sorted(tuple(r) for r in after.collect())
+
+
+def test_refresh_fact_from_silver(spark, sf_small):
+    fact = W.refresh_fact_from_silver(spark, sf_small).collect()
+    ids = sorted(r.request_id for r in fact)
+    assert ids == list(range(1, len(fact) + 1))
+    assert len({r.case_enquiry_id for r in fact}) == len(fact)
+    ordered = sorted(fact, key=lambda r: r.request_id)
+    keys = [((r.open_date is None), r.open_date or 0, r.case_enquiry_id) for r in ordered]
+    assert keys == sorted(keys)

@@ -20,7 +20,6 @@ from civicstar.sources.tables import join_path, new_run_dir, table_path
 # Audit time stamped on silver rows by the jobs below, fixed so that reruns are identical.
 DEFAULT_LOAD_TIME = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 
-LINE_PROVENANCE = ("landing_file", "line_no", "line")
 ROW_PROVENANCE = ("landing_file", "landed_at")
 
 

@@ -203,3 +203,71 @@ def test_refresh_fact_from_silver(spark, sf_small):
     ordered = sorted(fact, key=lambda r: r.request_id)
     keys = [((r.open_date is None), r.open_date or 0, r.case_enquiry_id) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_fact_load_matches_brute_force(spark, sf_mid):
+    import datetime as dt
+
+    from civicstar.schemas import SILVER_COLUMNS
+
+    wh = W.stored_warehouse(spark, sf_mid, "t-fact-bf")
+    result = W.run_load(spark, wh, os.path.join(sf_mid, "intake_rows.parquet"))
+    silver = [{k: _py(v) for k, v in r.asDict().items()} for r in result.silver.collect()]
+    stored = spark.read.parquet(os.path.join(sf_mid, "wh_fact_request.parquet"))
+    stored_cases = {r[0] for r in stored.select("case_enquiry_id").collect()}
+    m = stored.agg(F.max("request_id")).first()[0]
+
+    def nk_index(spec):
+        pos = [spec.columns.index(c) for c in spec.natural_key]
+        key = spec.columns.index(spec.key)
+        out = {}
+        for r in result.tables[spec.name].collect():
+            nk = tuple(r[i] for i in pos)
+            out[nk] = min(out.get(nk, r[key]), r[key])
+        return out
+
+    dims = {s.name: nk_index(s) for s in D.MEMBER_DIMENSIONS}
+    rules = {
+        "dim_source": lambda s: (s["source"],),
+        "dim_request_dtl": BF.request_nk,
+        "dim_location": BF.location_nk,
+        "dim_location_dtl": BF.district_nk,
+    }
+
+    def date_key(d):
+        if d is None or not (dt.date(2015, 1, 1) <= d <= dt.date(2040, 12, 31)):
+            return -1
+        return d.year * 10000 + d.month * 100 + d.day
+
+    def time_key(ms):
+        if ms is None:
+            return -1
+        s = ms // 1000
+        return s // 3600 * 10000 + s % 3600 // 60 * 100 + s % 60
+
+    def stamp(d, ms):
+        return None if d is None else dt.datetime.combine(d, dt.time()) + dt.timedelta(milliseconds=ms or 0)
+
+    new = [s for s in silver if s["case_enquiry_id"] not in stored_cases]
+    order = ["open_date", "case_enquiry_id"] + [c for c in SILVER_COLUMNS if c not in ("open_date", "case_enquiry_id")]
+    new.sort(key=lambda s: BF.sort_key_nulls_last(tuple(s[c] for c in order)))
+    want = set()
+    for i, s in enumerate(new):
+        keys = []
+        for spec in D.MEMBER_DIMENSIONS:
+            if spec.name == "dim_source" and s["source"] is None:
+                keys.append(-1)
+            else:
+                keys.append(dims[spec.name].get(rules[spec.name](s), -1))
+        want.add((
+            m + i + 1, s["case_enquiry_id"], s["open_date"],
+            stamp(s["sla_target_date"], s["sla_target_time"]), stamp(s["closed_date"], s["closed_time"]),
+            date_key(s["open_date"]), time_key(s["open_time"]),
+            date_key(s["sla_target_date"]), time_key(s["sla_target_time"]),
+            date_key(s["closed_date"]), time_key(s["closed_time"]),
+            keys[1], keys[0], keys[2], keys[3],
+            s["closure_reason"], s["case_status"], s["on_time"],
+        ))
+    got = {tuple(_py(v) for v in r) for r in result.new_facts.collect()}
+    assert len(got) == len(new)
+    assert got == want

@@ -1,8 +1,9 @@
 """Staging jobs: bronze export (CSV lines or Parquet rows) into silver, with a quarantine.
 
-Each job reads its source once per output. Silver and the quarantine are written as Parquet
-under a fresh run folder of the shared workspace and read back, so what a caller receives is
-what was stored. Staging is map-only: no shuffle anywhere in it.
+Each job reads its source once and writes every record once, partitioned by outcome, under a
+fresh run folder of the shared workspace; silver and the quarantine are read back from that
+table, so what a caller receives is what was stored. Staging is map-only: the only exchange
+is the round-robin spread of an input that scans as fewer tasks than the cluster has cores.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ class StagedTables:
         if "line" in self.provenance:
             return rejected.select(*self.provenance, F.col("reject_reason").alias("reason"))
         return rejected.select(
-            *self.provenance, F.col("stored_case_enquiry_id").alias("case_enquiry_id"), F.col("reject_reason").alias("reason")
+            *self.provenance,
+            F.col("stored_case_enquiry_id").alias("case_enquiry_id"),
+            F.col("reject_reason").alias("reason"),
         )
 
     def counts(self) -> DataFrame:
@@ -174,9 +177,7 @@ def stage_csv_files(
     write runs, then restored. ``multi_line`` keeps a quoted line break inside its record
     (each file is then read by one task).
     """
-    from civicstar.sources.bronze import read_bronze_csv
-
-    bronze = read_bronze_csv(spark, path, multi_line=multi_line)
+    bronze = B.read_bronze_csv(spark, path, multi_line=multi_line)
     classified = S.classify(bronze, field_count_ok=F.col("field_count_ok"))
     previous = spark.conf.get(CSV_PRUNING_CONF, None)
     spark.conf.set(CSV_PRUNING_CONF, "false")

@@ -98,7 +98,8 @@ def unknown_key_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
         "key_column",
         F.col("unknown_rows").cast("long"),
         F.col("rows").cast("long"),
-        (F.col("unknown_rows") / F.col("rows")).alias("unknown_share"),
+        # NULL rather than an error when the fact table is empty.
+        F.try_divide(F.col("unknown_rows"), F.col("rows")).alias("unknown_share"),
     )
 
 

@@ -45,3 +45,25 @@ def test_reports_on_odd_tables(spark, data_dir):
     sf = os.path.join(data_dir, "odd")
     for job, sql in CASES[:8]:
         assert_same(job(spark, sf), sf, sql)
+
+
+def test_reports_on_an_empty_fact(spark, tmp_path, data_dir):
+    """Made-up warehouse folder: the stored dimensions with an empty fact table."""
+    import os
+    import shutil
+
+    src = os.path.join(data_dir, "sf0.001")
+    for name in ("wh_source", "wh_request_dtl", "wh_location", "wh_location_dtl"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    fact = spark.read.parquet(os.path.join(src, "wh_fact_request.parquet")).limit(0)
+    fact.write.parquet(str(tmp_path / "wh_fact_request.parquet"))
+    empty = str(tmp_path)
+    for job, _ in CASES:
+        if job is reports.open_backlog_by_day:
+            assert job(spark, empty).count() == 0
+            continue
+        rows = job(spark, empty).collect()
+        if job is quality.unknown_key_rate:
+            assert all(r.rows == 0 and r.unknown_share is None for r in rows)
+        elif job is not reports.request_rollup_by_area:
+            assert rows == [], job.__name__

@@ -145,10 +145,11 @@ def candidates(spec: DimensionSpec, silver: DataFrame, **params) -> DataFrame:
     """Distinct candidate members of the silver rows (a partial, then final aggregate)."""
     attrs = spec.attribute_frame(silver, **params)
     if spec.null_is_unknown:
-        attrs = attrs.filter(
-            F.greatest(*[F.col(c).isNotNull() for c in spec.natural_key]) if len(spec.natural_key) > 1
-            else F.col(spec.natural_key[0]).isNotNull()
-        )
+        present = None
+        for c in spec.natural_key:
+            term = F.col(c).isNotNull()
+            present = term if present is None else present | term
+        attrs = attrs.filter(present)
     return attrs.dropDuplicates(list(spec.natural_key))
 
 

@@ -170,3 +170,17 @@ def test_csv_staging_matches_python_csv(spark, data_dir):
         "db_created_datetime", "db_modified_datetime", "created_by", "modified_by", "process_id")]
     got = [tuple(r) for r in ST.S.to_silver(classified).select(*cols).collect()]
     assert _normalize(got) == _normalize(expected)
+
+
+def test_csv_files_flag_field_count_with_pruning_enabled(spark, tmp_path):
+    # Made-up file: one good record, one short and one long record.
+    good = GOLDEN_CSV.splitlines()[1]
+    (tmp_path / "e.csv").write_text("\n".join([good, "1010,2024-01-15 10:00:00,short", good.replace("1001", "1011") + ",extra"]) + "\n")
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "true")
+    try:
+        staged = ST.stage_csv_files(spark, str(tmp_path), new_run_dir(spark, "t-prune"))
+        assert sorted(r.reason for r in staged.quarantine().collect()) == ["field_count", "field_count"]
+        assert [r.case_enquiry_id for r in staged.silver().collect()] == ["1001"]
+        assert spark.conf.get("spark.sql.csv.parser.columnPruning.enabled") == "true"
+    finally:
+        spark.conf.unset("spark.sql.csv.parser.columnPruning.enabled")

@@ -55,11 +55,16 @@ def number_rows(
     ``order`` must be total, or rows that tie must be interchangeable; otherwise which tied
     row gets which number is unspecified (as with ``row_number``).
     """
-    n = num_partitions or default_partitions(df)
     pid = F.spark_partition_id()
+    # Without an explicit count, adaptive execution may merge adjacent (small) range
+    # partitions; a merged partition is still one contiguous range, sorted below, so the
+    # numbering stays a global order while the task count follows the data size.
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn(_PID, pid)
         .withColumn(
             _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)

@@ -55,7 +55,7 @@ def test_golden_fact(spark):
     assert {t: again.tables[t].count() for t in again.tables} == before
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
+@pytest.mark.parametrize("partitions", [1, 3, 8, None])
 def test_number_rows_equals_row_number(spark, partitions):
     # One hot value holds a third of the rows; later columns break the ties.
     rows = [("hot" if i % 3 == 0 else f"k{i % 17}", i % 5, None if i % 11 == 0 else i % 97, i) for i in range(3000)]

@@ -55,6 +55,29 @@ def test_staging_plan_has_no_shuffle(spark, sf_small):
             assert "RoundRobinPartitioning" in line, line
 
 
+def test_numbering_uses_a_range_exchange(spark):
+    from pyspark.sql import functions as F
+
+    from civicstar.operators.keys import number_rows
+
+    df = spark.range(1000).select((F.col("id") % 3).alias("hot"), F.col("id"))
+    numbered = number_rows(df, [F.col("hot").asc(), F.col("id").asc()], "key")
+    try:
+        plan = _plan(numbered.frame)
+        assert "rangepartitioning" in plan and "SinglePartition" not in plan
+        assert "BroadcastHashJoin" in plan  # the per-partition offsets, one row per partition
+    finally:
+        numbered.release()
+
+
+@pytest.mark.parametrize("job", [quality.dedupe_requests, quality.duplicate_case_report])
+def test_per_case_work_combines_before_the_shuffle(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    exchange = plan.find("Exchange hashpartitioning(case_enquiry_id")
+    assert exchange >= 0
+    assert "partial_" in plan[exchange:], job.__name__
+
+
 def test_model_plan_has_no_python(spark, sf_small):
     plan = _plan(models.predict_late_closure(spark, sf_small))
     assert "EvalPython" not in plan and "InPandas" not in plan

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 _PID = "_key_partition"
 _POS = "_key_position"
 
+# Rows per partition once the numbered rows are known (and therefore rows per written file).
+ROWS_PER_PARTITION = 1_000_000
+
 
 def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -85,4 +88,9 @@ def number_rows(
         .withColumn(key, (F.lit(start) + F.col("_key_offset") + F.col(_POS) + 1).cast("long"))
         .drop(_PID, _POS, "_key_offset")
     )
+    # The exact row count is known now: merge partitions (no shuffle, keys already fixed) so
+    # that a small load writes a few files, not one per shuffle partition.
+    wanted = max(1, -(-running // ROWS_PER_PARTITION))
+    if wanted < len(counts):
+        numbered = numbered.coalesce(wanted)
     return NumberedRows(numbered, ranged)

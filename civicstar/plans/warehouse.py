@@ -71,7 +71,8 @@ def load_calendar(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     """Append the calendar days and seconds not stored yet; returns both tables."""
     out = {}
     for name, gen, key in ((DIM_DATE, cal.dim_date, "date_key"), (DIM_TIME, cal.dim_time, "time_key")):
-        wanted = gen(spark)
+        # A fixed, small size (9,497 days; 86,400 seconds): one file each.
+        wanted = gen(spark).coalesce(1)
         if wh.exists(spark, name):
             stored = read_table(spark, wh, name).select(key)
             wanted = wanted.join(stored, key, "left_anti")

@@ -41,6 +41,8 @@ INTAKE_DDL = ", ".join(f"`{f}` STRING" for f in BRONZE_FIELDS) + (
 # Rows may land up to 400 days after they were opened; one more day covers the hour bucket.
 LATE_ROW_ALLOWANCE = "401 days"
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(INTAKE_DDL)
@@ -167,6 +169,7 @@ def start_hourly_count_stream(
     out_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write each batch's updated hourly counts under ``out_path/batch_id=<id>``."""
 
@@ -182,7 +185,15 @@ def start_hourly_count_stream(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # The state store's partition count is taken from the session when the query first
+    # starts and then kept in the checkpoint; size it to the cluster, not to the default.
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:

@@ -16,6 +16,8 @@ deterministic plan, so keys do not change on executor loss.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,27 @@ _POS = "_key_position"
 ROWS_PER_PARTITION = 1_000_000
 
 
+_CACHED_PARTITIONING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHE_LOCK = threading.Lock()
+
+
+def _persist_adaptively(df: DataFrame) -> DataFrame:
+    """Cache ``df``, letting adaptive execution size its shuffle partitions by data volume.
+
+    Spark keeps a cached plan's shuffle partitioning as planned unless the setting above is
+    on when the plan is cached, so it is switched on for the ``persist`` call only. The lock
+    keeps concurrent loads from restoring it under each other.
+    """
+    spark = df.sparkSession
+    with _CACHE_LOCK:
+        previous = spark.conf.get(_CACHED_PARTITIONING)
+        spark.conf.set(_CACHED_PARTITIONING, "true")
+        try:
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        finally:
+            spark.conf.set(_CACHED_PARTITIONING, previous)
+
+
 def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -72,8 +95,8 @@ def number_rows(
         .withColumn(
             _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    ranged = _persist_adaptively(ranged)
     # One row per partition: bounded by the partition count, never by the data.
     counts = sorted(ranged.groupBy(_PID).count().collect())
     offsets, running = [], 0

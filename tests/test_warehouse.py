@@ -71,6 +71,36 @@ def test_number_rows_equals_row_number(spark, partitions):
     assert sorted(got.values()) == list(range(101, 3101))
 
 
+def test_number_rows_with_coalesced_range_partitions(spark):
+    """Adaptive execution merges small range partitions into a few groups of neighbours."""
+    rows = [("hot" if i % 3 == 0 else f"k{i % 29}", i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "a string, b int")
+    order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
+    settings = {
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        numbered = number_rows(df, order, "key")
+        got = {(r.a, r.b): r.key for r in numbered.frame.collect()}
+        parts = numbered._cached.rdd.getNumPartitions()
+        numbered.release()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    want = {
+        (r.a, r.b): r.k
+        for r in df.select("a", "b", F.row_number().over(Window.orderBy(*order)).alias("k")).collect()
+    }
+    assert got == want
+    assert 1 < parts < 50, parts
+
+
 def _py(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 

@@ -111,9 +111,11 @@ def number_rows(
         .withColumn(key, (F.lit(start) + F.col("_key_offset") + F.col(_POS) + 1).cast("long"))
         .drop(_PID, _POS, "_key_offset")
     )
-    # The exact row count is known now: merge partitions (no shuffle, keys already fixed) so
-    # that a small load writes a few files, not one per shuffle partition.
-    wanted = max(1, -(-running // ROWS_PER_PARTITION))
+    # Adaptive execution already sizes the partitions by volume. Where it could not (it is off,
+    # or a count was forced), merge partitions without a shuffle (the keys are fixed), never
+    # below the cluster's parallelism, so a small load does not write a file per partition.
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(-(-running // ROWS_PER_PARTITION), min(len(counts), cores), 1)
     if wanted < len(counts):
         numbered = numbered.coalesce(wanted)
     return NumberedRows(numbered, ranged)

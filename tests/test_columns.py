@@ -100,6 +100,21 @@ def test_calendar_keys(spark):
     assert [r[0] for r in df.select(C.time_key_from_millis("ms")).collect()] == [0, -1, 235959]
 
 
+def test_time_key_conversions_and_calendars(spark):
+    from civicstar.operators import calendar as cal
+
+    df = spark.createDataFrame([(0,), (83005,), (235959,), (-1,)], "k bigint")
+    rows = df.select(C.time_text_from_key("k"), C.millis_from_time_key("k")).collect()
+    assert [tuple(r) for r in rows][:3] == [("00:00:00", 0), ("08:30:05", 30605000), ("23:59:59", 86399000)]
+    assert rows[3][1] is None
+    dates = cal.dim_date(spark)
+    assert dates.count() == 9497
+    first, last = dates.agg(F.min("date_key"), F.max("date_key")).first()
+    assert (first, last) == (20150101, 20401231)
+    times = cal.dim_time(spark)
+    assert times.count() == 86400 and times.filter("time_key = 235959 AND time = '23:59:59'").count() == 1
+
+
 def test_decode_epoch_day_and_millis(spark):
     df = spark.createDataFrame([(19737, 30605000), (None, None), (-1, 0)], "d int, ms bigint")
     rows = df.select(C.date_from_epoch_day("d"), C.time_text_from_millis("ms")).collect()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.llm.shared import in_training_part
-from civicstar.llm.wordtables import WordTable, characters, sample_by_hash
+from civicstar.llm.wordtables import WordTable, characters, sample_by_hash, word_hashes
 from civicstar.sources.tables import table_path
 
 # The model is fitted on at most about this many labelled documents.
@@ -52,12 +52,7 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ok = np.flatnonzero(inside[: len(gram)] & (word[: len(gram)] < len(words)))
         found.append(gram[ok] * np.uint64(size))
         owner.append(word[ok])
-    # The whole word: a sum over its characters and their places, as a lexicon entry.
-    starts = np.flatnonzero(codes == 32)[: len(words)]
-    place = (np.arange(len(c)) - starts[np.minimum(word, len(words) - 1)]).astype(np.uint64)
-    mixed = (c + np.uint64(11)) * (place * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0xBF58476D1CE4E5B9))
-    mixed ^= mixed >> np.uint64(29)
-    found.append(np.add.reduceat(mixed, starts) * np.uint64(7))
+    found.append(word_hashes(words))  # the whole word, as a lexicon entry
     owner.append(np.arange(len(words)))
     hashed = np.concatenate(found) * np.uint64(0x9E3779B97F4A7C15)
     return (hashed >> np.uint64(48)).astype(np.int64) % FEATURES, np.concatenate(owner)

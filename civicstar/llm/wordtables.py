@@ -48,6 +48,23 @@ def characters(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, word
 
 
+def word_hashes(words: Sequence[str]) -> np.ndarray:
+    """A 64-bit hash of every word: a sum over its characters and their places."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    codes, word = characters(words)
+    starts = np.flatnonzero(codes == 32)[: len(words)]
+    place = (np.arange(len(codes)) - starts[np.minimum(word, len(words) - 1)]).astype(np.uint64)
+    return np.add.reduceat(mixed((codes + np.uint64(11)) * (place * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0xBF58476D1CE4E5B9))), starts)
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers so that any change moves all bits."""
+    numbers = numbers ^ (numbers >> np.uint64(32))
+    numbers = numbers * np.uint64(0xD6E8FEB86659FD93)
+    return numbers ^ (numbers >> np.uint64(32))
+
+
 def sample_by_hash(rows: DataFrame, key: str | Column, most: int, name: str) -> DataFrame:
     """All rows if there are at most ``most``; else about that many, chosen by the hash of a key."""
     share = min(1.0, most / max(rows.count(), 1))

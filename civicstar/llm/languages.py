@@ -28,7 +28,7 @@ SEQUENCES, SEQUENCE_WORDS, STRETCH = 2_000, 60, 15
 STEPS, LEARNING_RATE, PENALTY = 40, 0.2, 1e-5
 UNDETERMINED = "und"
 # Words labelled at once by a task.
-BATCH_WORDS = 1_000_000
+BATCH_WORDS = 500_000
 
 
 class Model(NamedTuple):
@@ -175,18 +175,16 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
         table = WordTable(compute)
 
-        def labelled(texts: list[list[str]]) -> tuple[list[str], list[float]]:
-            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            rows = table.rows(texts)
-            letters = rows[:, languages]
-            some = np.flatnonzero(lengths)
-            totals = np.zeros((len(texts), languages + 1))
-            if len(some) and languages:
-                # A word without letters says nothing, but keeps its neighbours tied.
-                probability, _ = marginals(rows[:, :languages] * letters[:, None], lengths[some], model.transitions)
-                begins = (np.cumsum(lengths) - lengths)[some]
-                totals[some] = np.add.reduceat(np.column_stack([probability * letters[:, None], letters]), begins)
-            known = totals[:, languages] > 0
+        def labelled(texts: list[list[list[str]]]) -> tuple[list[str], list[float]]:
+            lines = [line for text in texts for line in text]  # each line is a sequence of its own
+            lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+            rows = table.rows(lines)
+            letters = rows[:, languages:]
+            text = np.repeat(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), lengths)
+            # A word without letters says nothing, but keeps its neighbours tied.
+            probability, _ = marginals(rows[:, :languages] * letters, lengths, model.transitions) if languages else (letters[:, :0], None)
+            totals = np.column_stack([np.bincount(text, x, len(texts)) for x in np.hstack([probability * letters, letters]).T])
+            known = (totals[:, languages] > 0) & (languages > 0)
             best = totals[:, :languages].argmax(axis=1) if languages else np.zeros(len(texts), int)
             share = totals[np.arange(len(texts)), best] / np.maximum(totals[:, languages], 1)
             return [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)], np.where(known, np.minimum(share, 1), 0.0).tolist()
@@ -194,9 +192,9 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
         for batch in batches:
             names, scores, waiting, size = [], [], [], 0
             for text in batch["text"]:
-                words = (text.as_py() or "").lower().split()
-                waiting.append(words)
-                size += len(words)
+                lines = [words for line in (text.as_py() or "").lower().split("\n") if (words := line.split())]
+                waiting.append(lines)
+                size += sum(map(len, lines))
                 if size >= BATCH_WORDS:
                     found = labelled(waiting)
                     names, scores, waiting, size = names + found[0], scores + found[1], [], 0

@@ -34,7 +34,13 @@ class WordTable:
         numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
         if len(self._numbers) > known or self._rows is None:
             new = self._compute(list(islice(self._numbers, known, None)))
-            self._rows = new if self._rows is None else np.concatenate([self._rows, new])
+            if self._rows is None:
+                self._rows = new[:0]
+            if len(self._numbers) > len(self._rows):  # doubled, so that few new words don't copy all others
+                grown = np.empty((2 * len(self._numbers), *new.shape[1:]), new.dtype)
+                grown[:known] = self._rows[:known]
+                self._rows = grown
+            self._rows[known : len(self._numbers)] = new
         return self._rows[numbers]
 
 

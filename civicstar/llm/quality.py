@@ -74,51 +74,51 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     return counts.join(F.broadcast(totals)).select("bucket", ratio.alias("ratio"))  # totals: one row
 
 
-def with_repeated_words(docs: DataFrame, hashes: str) -> DataFrame:
-    """Add ``n_repeat_words``: words inside three-word windows that occur twice or more in the text.
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once.
+
+    The optimizer may copy a column's expression into a function that runs for every element; a
+    function's argument stays a value.
+    """
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
+def repeated_words(hashes: Column) -> Column:
+    """Words inside three-word windows that occur twice or more in a text, by the hashes of its words.
 
     Windows are compared by a 64-bit hash. A text that repeats few of them looks each window up
     among those; one that repeats many is sorted by window, so that long texts stay cheap.
     """
-    h, w, s, r, p = (F.col(c) for c in (hashes, "windows", "sorted", "repeated", "starts"))
 
     def alike(a: Column, b: Column) -> Column:
         return F.coalesce(a == b, F.lit(False))
 
-    numbered = F.transform(w, lambda a, i: F.struct(a.alias("window"), i.alias("start")))
-    return (
-        docs.withColumn(
-            "windows",
-            F.transform(F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))), lambda a, i: F.xxhash64(a, F.get(h, i + 1), F.get(h, i + 2))),
-        )
-        .withColumn("sorted", F.when(F.size(F.array_distinct(w)) < F.size(w), F.sort_array(w)))
-        .withColumn("repeated", F.array_distinct(F.filter(s, lambda a, i: alike(a, F.get(s, i + 1)))))
-        .withColumn("sorted", F.when(F.size(r) > FEW_WINDOWS, F.sort_array(numbered)))
-        .withColumn(
-            "starts",
-            F.when(F.size(r) <= FEW_WINDOWS, F.filter(F.transform(w, lambda a, i: F.when(F.array_contains(r, a), i)), lambda i: i.isNotNull()))
-            .otherwise(
-                F.sort_array(
-                    F.transform(
-                        F.filter(s, lambda x, i: alike(F.get(s, i - 1)["window"], x["window"]) | alike(F.get(s, i + 1)["window"], x["window"])),
-                        lambda x: x["start"],
-                    )
-                )
-            ),
-        )
-        .withColumn(
-            "n_repeat_words",
-            F.coalesce(
-                F.aggregate(
-                    F.transform(p, lambda a, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - a, F.lit(3)))),
-                    F.lit(0).cast("long"),
-                    lambda total, more: total + more,
-                ),
-                F.lit(0),
-            ),
+    def windows(h: Column) -> Column:
+        return F.transform(F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))), lambda a, i: F.xxhash64(a, F.get(h, i + 1), F.get(h, i + 2)))
+
+    def repeated(s: Column) -> Column:
+        return F.array_distinct(F.filter(s, lambda a, i: alike(a, F.get(s, i + 1))))
+
+    def looked_up(w: Column, r: Column) -> Column:
+        return F.filter(F.transform(w, lambda a, i: F.when(F.array_contains(r, a), i)), lambda i: i.isNotNull())
+
+    def sorted_out(w: Column) -> Column:
+        numbered = F.sort_array(F.transform(w, lambda a, i: F.struct(a.alias("window"), i.alias("start"))))
+        again = _bound(
+            numbered,
+            lambda s: F.filter(s, lambda x, i: alike(F.get(s, i - 1)["window"], x["window"]) | alike(F.get(s, i + 1)["window"], x["window"])),
         )
-        .drop("windows", "sorted", "repeated", "starts")
-    )
+        return F.sort_array(F.transform(again, lambda x: x["start"]))
+
+    def covered(starts: Column) -> Column:
+        steps = _bound(starts, lambda p: F.transform(p, lambda a, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - a, F.lit(3)))))
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, more: total + more)
+
+    def count(w: Column) -> Column:
+        starts = _bound(_bound(F.sort_array(w), repeated), lambda r: F.when(F.size(r) <= FEW_WINDOWS, looked_up(w, r)).otherwise(sorted_out(w)))
+        return F.when(F.size(F.array_distinct(w)) < F.size(w), covered(starts)).otherwise(F.lit(0).cast("long"))
+
+    return _bound(_bound(hashes, windows), count)
 
 
 def rate_quality(docs: DataFrame, ratios: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,7 +146,7 @@ def rate_quality(docs: DataFrame, ratios: DataFrame, threshold: float = THRESHOL
         )
     )
     measures = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    grams = _with_buckets(with_repeated_words(measured, "hashes"), "hashes")
+    grams = _with_buckets(measured.withColumn("n_repeat_words", repeated_words(F.col("hashes"))), "hashes")
     base_failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     first = F.coalesce("place", F.lit(0)) == 0
     return (

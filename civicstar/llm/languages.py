@@ -60,8 +60,8 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def emissions(words: list[str], weights: np.ndarray) -> np.ndarray:
     """Each word's score for every language."""
-    if not words:
-        return np.zeros((0, weights.shape[1]))
+    if not words or not weights.shape[1]:
+        return np.zeros((len(words), weights.shape[1]))
     ids, owner = features(words)
     return np.stack([np.bincount(owner, w[ids], len(words)) for w in weights.T], axis=1)
 

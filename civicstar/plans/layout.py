@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.operators.keys import default_partitions
 from civicstar.plans import star
 from civicstar.plans.quality import staged_silver
 from civicstar.sources.tables import join_path, new_run_dir
@@ -25,19 +24,23 @@ def write_partitioned(
     sort_columns: list[str],
     year_of: str = "open_date",
     num_partitions: int | None = None,
-) -> None:
+) -> DataFrame:
     """Write ``df`` to ``path`` partitioned by ``open_year`` (year of ``year_of``; NULL in the
-    null partition), sorted within partitions by ``sort_columns``."""
-    n = num_partitions or default_partitions(df)
+    null partition), sorted within partitions by ``sort_columns``; returns the stored table.
+
+    Without ``num_partitions``, adaptive execution sizes the partitions by volume."""
+    ranges = [num_partitions] if num_partitions else []
     with_year = df.withColumn(YEAR, F.year(year_of).cast("int"))
     order = [F.col(YEAR).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in sort_columns]
     (
-        with_year.repartitionByRange(n, *order)
+        with_year.repartitionByRange(*ranges, *order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy(YEAR)
         .parquet(path)
     )
+    # The schema is declared, as an empty table leaves no file to read it from.
+    return df.sparkSession.read.schema(with_year.schema).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
@@ -47,9 +50,8 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 def write_partitioned_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the stored fact partitioned by open year; returns per-partition rows and dates."""
     path = join_path(new_run_dir(spark, "fact-by-year"), "fact_request")
-    write_partitioned(star.read_fact(spark, sf_dir), path, ["open_date", "request_id"])
     return (
-        read_partitioned(spark, path)
+        write_partitioned(star.read_fact(spark, sf_dir), path, ["open_date", "request_id"])
         .groupBy(F.col(YEAR).cast("int").alias(YEAR))
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -63,9 +65,8 @@ def write_partitioned_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write staged silver partitioned by open year; returns per-partition rows and cases."""
     path = join_path(new_run_dir(spark, "silver-by-year"), "silver")
     silver = staged_silver(spark, sf_dir, "silver-by-year-staging")
-    write_partitioned(silver, path, ["open_date", "case_enquiry_id"])
     return (
-        read_partitioned(spark, path)
+        write_partitioned(silver, path, ["open_date", "case_enquiry_id"])
         .groupBy(F.col(YEAR).cast("int").alias(YEAR))
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -40,7 +40,7 @@ def _closed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     ts = open_time()
     return rows.select(
         "request_id",
-        (F.col("on_time") == "OVERDUE").cast("int").alias("label"),
+        F.col("on_time").eqNullSafe("OVERDUE").cast("int").alias("label"),
         *[F.col(c).cast("string").alias(c) for c in ENCODED_COLUMNS],
         F.coalesce(hours_between(ts, F.col("sla_date")), F.lit(-1.0)).alias("sla_hours"),
         F.col("sla_date").isNull().cast("double").alias("no_sla"),

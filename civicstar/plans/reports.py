@@ -402,10 +402,11 @@ def repeat_requests_same_location(
     w = (
         Window.partitionBy("location_key", "request_dtl_key", "bucket")
         .orderBy("t")
-        .rangeBetween(-span, -1)
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     prev = F.max(F.struct(F.col("t"), F.col("request_id"))).over(w)
-    found = both.withColumn("_prev", prev).filter(F.col("probe") & F.col("_prev").isNotNull())
+    # A running frame, unlike one that slides, costs the same for every row of a busy place.
+    found = both.withColumn("_prev", prev).filter(F.col("probe") & (F.col("t") - F.col("_prev.t") <= span))
     return found.select(
         "request_id",
         F.col("_prev.request_id").alias("previous_request_id"),

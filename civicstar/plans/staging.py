@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicstar.functions import columns as C
 from civicstar.operators import staging as S
@@ -65,13 +66,17 @@ class StagedTables:
     inlining it (evaluating every trim and parse again); reads prune to one partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, provenance: tuple[str, ...]):
+    def __init__(self, spark: SparkSession, path: str, provenance: tuple[str, ...], schema: StructType):
         self.spark = spark
         self.path = path
+        self.schema = schema  # declared, as an empty export leaves no file to read it from
         self.provenance = provenance
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def _kind(self, kind: str) -> DataFrame:
-        return self.spark.read.parquet(self.path).filter(F.col(KIND) == kind)
+        return self._stored().filter(F.col(KIND) == kind)
 
     def silver(self, keep: tuple[str, ...] = ()) -> DataFrame:
         return self._kind(S.KIND_SILVER).select(*S.SILVER_COLUMNS, *keep)
@@ -88,7 +93,7 @@ class StagedTables:
         )
 
     def counts(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).groupBy(KIND).count()
+        return self._stored().groupBy(KIND).count()
 
 
 def write_staged(
@@ -123,7 +128,7 @@ def write_staged(
     )
     path = join_path(out_dir, "staged")
     staged.write.mode(mode).partitionBy(KIND).parquet(path)
-    return StagedTables(spark, path, provenance)
+    return StagedTables(spark, path, provenance, staged.schema)
 
 
 def stage_lines_tables(

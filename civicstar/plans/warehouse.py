@@ -27,7 +27,7 @@ from civicstar.operators import staging as S
 from civicstar.operators.dedupe import latest_version
 from civicstar.plans import staging as ST
 from civicstar.sources.bronze import bronze_from_rows
-from civicstar.sources.tables import Warehouse, join_path, new_run_dir, table_path
+from civicstar.sources.tables import Warehouse, join_path, new_run_dir, path_exists, table_path
 
 FACT = "fact_request"
 DIM_DATE = "dim_date"
@@ -81,6 +81,21 @@ def load_calendar(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     return out
 
 
+def complete_stored_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add the days and seconds that the stored calendar lacks; returns both tables in one.
+
+    A stored table that isn't there counts as empty.
+    """
+    paths = {DIM_DATE: table_path(sf_dir, "wh_date"), DIM_TIME: table_path(sf_dir, "wh_time")}
+    seeds = {name: (path,) for name, path in paths.items() if path_exists(spark, path)}
+    tables = load_calendar(spark, Warehouse(new_run_dir(spark, "calendar"), seeds))
+    days = tables[DIM_DATE].withColumnRenamed("date_key", "calendar_key").withColumn("table_name", F.lit(DIM_DATE))
+    seconds = tables[DIM_TIME].withColumnRenamed("time_key", "calendar_key").withColumn("table_name", F.lit(DIM_TIME))
+    return days.unionByName(seconds, allowMissingColumns=True).select(
+        "table_name", "calendar_key", "date", "year", "month", "day", "time", "hour", "minute", "second"
+    )
+
+
 def load_dimension(
     spark: SparkSession, wh: Warehouse, spec: D.DimensionSpec, silver: DataFrame, **params
 ) -> DataFrame:

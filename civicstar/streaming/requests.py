@@ -38,17 +38,11 @@ INTAKE_DDL = ", ".join(f"`{f}` STRING" for f in BRONZE_FIELDS) + (
     ", landing_file STRING, landed_at TIMESTAMP_NTZ"
 )
 
-# Rows may land up to 400 days after they were opened; one more day covers the hour bucket.
-LATE_ROW_ALLOWANCE = "401 days"
-
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(INTAKE_DDL)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_dir)
+def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return spark.readStream.schema(INTAKE_DDL).parquet(landing_dir)
 
 
 def _classify_batch(batch: DataFrame) -> DataFrame:
@@ -82,12 +76,11 @@ def start_request_stream(
     checkpoint_dir: str,
     load_time: _dt.datetime | None = ST.DEFAULT_LOAD_TIME,
     available_now: bool = True,
-    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep ``wh`` current as export files land in ``landing_dir``."""
     W.load_calendar(spark, wh)
     writer = (
-        read_landing(spark, landing_dir, max_files)
+        read_landing(spark, landing_dir)
         .writeStream.foreachBatch(
             lambda df, bid: load_request_batch(spark, wh, df, bid, load_time)
         )
@@ -144,23 +137,17 @@ def read_first_seen(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select(*SILVER_COLUMNS)
 
 
-def hourly_counts(stream: DataFrame, allowance: str = LATE_ROW_ALLOWANCE) -> DataFrame:
-    """Streaming count of new requests per opening hour and intake channel."""
+def hourly_counts(stream: DataFrame) -> DataFrame:
+    """Streaming count of new requests per opening hour and intake channel.
+
+    No watermark drops rows that land late, or after a request dated in the future: the state is
+    one small row per hour and channel, so all of it is kept.
+    """
     classified = S.classify(bronze_from_rows(stream, PROVENANCE))
     silver = S.to_silver(classified, None).filter(F.col("open_date").isNotNull())
     hour_ms = F.floor(F.col("open_time") / 3_600_000) * 3_600_000
-    window_start = C.combine_datetime("open_date", hour_ms)
-    rows = silver.select(
-        window_start.alias("window_start"),
-        "source",
-        # The watermark needs a zoned timestamp; the zone-less hour stays the grouping key.
-        window_start.cast("timestamp").alias("event_time"),
-    )
-    return (
-        rows.withWatermark("event_time", allowance)
-        .groupBy("event_time", "window_start", "source")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    rows = silver.select(C.combine_datetime("open_date", hour_ms).alias("window_start"), "source")
+    return rows.groupBy("window_start", "source").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def start_hourly_count_stream(

@@ -12,6 +12,7 @@ those as witnesses, fits the machine, and picks again with the scores it gives.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -96,15 +97,16 @@ def probability(worst: np.ndarray, logistic: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], toxic: list[int], toxic_share: float) -> Model:
     """Fit on labelled texts. ``toxic_share`` is the true share of toxic texts, if the sample has another."""
-    split = [(t or "").lower().split() for t in texts]
+    numbers: dict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__  # a new word gets the next number
+    split = [np.array([numbers[w] for w in (t or "").lower().split()], np.int64) for t in texts]
     label = np.array(toxic, bool)
     lengths = np.array([len(w) for w in split], np.int64)
     if not label.any() or label.all() or not lengths.sum():
         # Nothing to tell apart: every text gets the overall share.
         share = np.clip(toxic_share, 1e-4, 1 - 1e-4)
         return Model(np.zeros(_SUBSEQUENCES), -1.0, np.array([0.0] * WITNESSES + [np.log(share / (1 - share))]))
-    distinct, word = np.unique(np.array([w for words in split for w in words], object), return_inverse=True)
-    distinct, text = distinct.tolist(), np.repeat(np.arange(len(split)), lengths)
+    word, distinct, text = np.concatenate(split), list(numbers), np.repeat(np.arange(len(split)), lengths)
     # How much more often a word occurs in toxic texts, each text counted once.
     once = np.unique(text * len(distinct) + word)
     in_toxic = np.bincount(once % len(distinct), label[once // len(distinct)], len(distinct)) / label.sum()
@@ -114,14 +116,11 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float) -> Model:
     common = np.argsort(leaning - in_clean, kind="stable")
     landmarks = [*rank[: LANDMARKS // 2], *common[: LANDMARKS // 2]]
 
-    ids, strength, owner = subsequences(distinct)
     def of(chosen: np.ndarray) -> np.ndarray:
         """Dense subsequence weights of a few words, one row each."""
-        row = np.full(len(distinct), -1)
-        row[chosen] = np.arange(len(chosen))
-        mine = row[owner] >= 0
+        ids, strength, owner = subsequences([distinct[i] for i in chosen])
         rows = np.zeros((len(chosen), _SUBSEQUENCES), np.float32)
-        np.add.at(rows, (row[owner[mine]], ids[mine]), strength[mine])
+        np.add.at(rows, (owner, ids), strength)
         return rows
 
     landmarks = np.unique(landmarks)
@@ -144,7 +143,7 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float) -> Model:
         good = np.setdiff1d(good, bad)
         chosen = np.concatenate([bad, good])
         target = np.repeat([1.0, -1.0], [len(bad), len(good)])
-        inputs = np.concatenate([of(part) @ spanned.T @ whiten for part in np.array_split(chosen, len(chosen) // 500 + 1)])
+        inputs = np.concatenate([of(part) @ spanned.T @ whiten for part in np.array_split(chosen, len(chosen) // 200 + 1)])
         inputs = np.column_stack([inputs, np.ones(len(inputs))])
         # How typical each example is: words seen in many texts of their label weigh more.
         weight = np.where(target > 0, in_toxic[chosen] * label.sum(), 1 + np.minimum(in_clean[chosen] * (~label).sum(), 20))
@@ -158,7 +157,8 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float) -> Model:
                 break
             held = now
         weights = (whiten @ solution[:-1]) @ spanned
-        scores = np.bincount(owner, strength * weights[ids], len(distinct)) + solution[-1]
+        pieces = (distinct[i : i + 10_000] for i in range(0, len(distinct), 10_000))
+        scores = np.concatenate([word_scores(piece, weights, solution[-1]) for piece in pieces])
     inputs = np.column_stack([np.clip(_worst(scores[word], lengths), -1, 1), np.ones(len(split))])
     weight = np.where(label, toxic_share / label.mean(), (1 - toxic_share) / (1 - label.mean()))
     logistic = np.zeros(inputs.shape[1])

@@ -161,10 +161,10 @@ def _encode_words(ranks: bytes):
 
 
 def _join_texts(id_type: pa.DataType):
-    """Put the ids of a block's words together in the order of its texts."""
+    """Put the ids of a block's words together in the order of its texts, a few texts at a time."""
 
-    def join(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
         texts = next(r for r in rows if r["part"] == "texts")
         group = _unpacked(texts["places"])
         by_group = np.argsort(group, kind="stable")
@@ -181,15 +181,18 @@ def _join_texts(id_type: pa.DataType):
                 flat.append(numbers[len(members) :])
                 used += len(flat[-1])
         flat = np.concatenate(flat) if flat else np.empty(0, np.uint32)
-        places, result, at = _unpacked(texts["body"]), [], 0
-        for length in texts["lengths"]:
-            words = places[at : at + length]
-            at += length
-            own = counts[words]
-            ends = np.cumsum(own)
-            index = np.arange(ends[-1] if length else 0) + np.repeat(starts[words] - ends + own, own)
-            result.append(flat[index].astype("<u4").tobytes())
-        return pa.table({"id": pa.array(texts["ids"], id_type), "token_ids": pa.array(result, pa.binary())})
+        places, at = _unpacked(texts["body"]), 0
+        for start in range(0, len(texts["lengths"]), 512):
+            result = []
+            for length in texts["lengths"][start : start + 512]:
+                words = places[at : at + length]
+                at += length
+                own = counts[words]
+                ends = np.cumsum(own)
+                index = np.arange(ends[-1] if length else 0) + np.repeat(starts[words] - ends + own, own)
+                result.append(flat[index].astype("<u4").tobytes())
+            ids = pa.array(texts["ids"][start : start + 512], id_type)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(result, pa.binary())], ["id", "token_ids"])
 
     return join
 

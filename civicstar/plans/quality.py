@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicstar.functions import columns as C
 from civicstar.operators import dimensions as D
+from civicstar.operators.areas import fill_areas
 from civicstar.operators.dedupe import latest_version
 from civicstar.plans import star
 from civicstar.plans import staging as ST
@@ -27,6 +28,14 @@ def dedupe_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_version(staged_silver(spark, sf_dir, "dedupe"))
 
 
+def enrich_missing_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver with missing areas filled from other requests at the same place, as written."""
+    silver = staged_silver(spark, sf_dir, "areas")
+    path = new_run_dir(spark, "enriched-silver")
+    fill_areas(silver).write.parquet(path)
+    return spark.read.schema(silver.schema).parquet(path)
+
+
 def duplicate_case_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Case ids held by more than one silver row, with rows, distinct versions and closures."""
     silver = staged_silver(spark, sf_dir, "duplicates")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar import schemas
+from civicstar.functions import columns as C
 from civicstar.operators import calendar as cal
 from civicstar.operators import dimensions as D
 from civicstar.operators import facts as FX
@@ -209,6 +210,16 @@ def run_load(
     return result
 
 
+def load_archived_silver(spark: SparkSession, wh: Warehouse, path: str) -> DataFrame:
+    """Load silver files whose dates are days since 1970-01-01; returns the appended facts.
+
+    Day numbers become dates without any time zone; a NULL stays NULL.
+    """
+    silver = spark.read.parquet(path)
+    dates = {date: C.date_from_epoch_day(date) for _, date, _ in S.TIMESTAMP_FIELDS}
+    return run_load(spark, wh, silver=silver.withColumns(dates)).new_facts
+
+
 def load_bronze_subset(
     spark: SparkSession, wh: Warehouse, rows: DataFrame, tag: str, load_time=ST.DEFAULT_LOAD_TIME
 ) -> LoadResult:

@@ -48,3 +48,14 @@ def latest_version(silver: DataFrame) -> DataFrame:
     ]
     keys += [asc_nulls_last_key(F.col(c)) for c in SILVER_COLUMNS if c not in first]
     return pick_first(silver, ["case_enquiry_id"], keys, list(SILVER_COLUMNS))
+
+
+def unseen_cases(rows: DataFrame, batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """``rows`` whose case id is not in ``seen``; all of them stem from ``batch``.
+
+    ``seen`` grows with history, so it is first reduced to the batch's own ids. While those are
+    few, Spark sends them to the stored ids instead of shuffling the whole history.
+    """
+    key = "case_enquiry_id"
+    met = seen.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    return rows.join(met, key, "left_anti")

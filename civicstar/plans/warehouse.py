@@ -25,7 +25,7 @@ from civicstar.operators import calendar as cal
 from civicstar.operators import dimensions as D
 from civicstar.operators import facts as FX
 from civicstar.operators import staging as S
-from civicstar.operators.dedupe import latest_version
+from civicstar.operators.dedupe import latest_version, unseen_cases
 from civicstar.plans import staging as ST
 from civicstar.sources.bronze import bronze_from_rows
 from civicstar.sources.tables import Warehouse, join_path, new_run_dir, path_exists, table_path
@@ -153,8 +153,7 @@ def load_facts(
     start = largest_request_id(spark, wh)
     new = silver
     if wh.exists(spark, FACT):
-        stored_cases = read_table(spark, wh, FACT).select("case_enquiry_id")
-        new = silver.join(stored_cases, "case_enquiry_id", "left_anti")
+        new = unseen_cases(silver, silver, read_table(spark, wh, FACT))
     numbered = FX.number_facts(new.select(*schemas.SILVER_COLUMNS), start)
     try:
         rows = FX.resolve_facts(numbered.frame, dimensions, location_params, keep=("request_id",))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicstar.functions import columns as C
 from civicstar.operators import staging as S
-from civicstar.operators.dedupe import asc_nulls_last_key, pick_first
+from civicstar.operators.dedupe import asc_nulls_last_key, pick_first, unseen_cases
 from civicstar.plans import staging as ST
 from civicstar.plans import warehouse as W
 from civicstar.schemas import BRONZE_FIELDS, SILVER_COLUMNS
@@ -103,12 +103,8 @@ def deliver_first_seen(
     best = pick_first(silver, ["case_enquiry_id"], keys, list(SILVER_COLUMNS))
     if path_exists(spark, out_path):
         # Earlier batches only: a replay of this batch recomputes the same rows.
-        seen = (
-            spark.read.parquet(out_path)
-            .filter(F.col("batch_id") < batch_id)
-            .select("case_enquiry_id")
-        )
-        best = best.join(seen, "case_enquiry_id", "left_anti")
+        seen = spark.read.parquet(out_path).filter(F.col("batch_id") < batch_id)
+        best = unseen_cases(best, silver, seen)
     target = join_path(out_path, f"batch_id={batch_id}")
     best.write.mode("overwrite").parquet(target)
 

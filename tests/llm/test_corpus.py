@@ -143,6 +143,17 @@ def test_near_duplicates(spark, empty):
     assert neardups.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_a_common_template(spark):
+    template = prose(0, 170)
+    rows = []
+    for i in range(2_000):  # made-up texts: 85% template; each one's copy has four words replaced
+        own = prose(i + 1, 34).split()
+        rows.append((i, " ".join([template, *own])))
+        rows.append((i + 2_000, " ".join([template, *own[:-4], *prose(-i - 1, 4).split()])))
+    got = {r.doc_id: r.class_id for r in neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i % 2_000 for i in range(4_000)}
+
+
 def test_alignment_minds_order():
     a, b = (neardups.labelled_shingles(np.arange(s, s + 500, dtype=np.uint64)) for s in (1, 1000))
     assert neardups.aligned_similarity(np.concatenate([a, b]), np.concatenate([a, b])) == 1

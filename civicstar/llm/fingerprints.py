@@ -22,13 +22,13 @@ from civicstar.sources.tables import table_path
 
 WINDOW = 7
 SMALLEST_BLOCK = 3
-# Longest signature; what follows its last cut goes into the last character.
+# Longest signature. Blocks grow until all cuts of a text fit, so that every part of it counts.
 SIGNATURE = 64
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
-def _signature(data: bytes, ends: np.ndarray, most: int) -> str:
-    cuts = [0, *ends[: most - 1].tolist()]
+def _signature(data: bytes, ends: np.ndarray) -> str:
+    cuts = [0, *ends.tolist()]
     if cuts[-1] < len(data):
         cuts.append(len(data))
     view = memoryview(data)
@@ -46,8 +46,13 @@ def fingerprint(data: bytes) -> str:
         rolling[back:] += values[:-back] * np.uint32(pow(0x01000193, back, 1 << 32))
     rolling ^= rolling >> np.uint32(15)  # the low bits alone would follow the last bytes' low bits
     cut = np.flatnonzero(rolling % np.uint32(block) == block - 1)
-    rare = cut[rolling[cut] % np.uint32(2 * block) == 2 * block - 1]
-    return f"{block}:{_signature(data, cut + 1, SIGNATURE)}:{_signature(data, rare + 1, SIGNATURE // 2)}"
+    value = rolling[cut].astype(np.int64)
+    while len(cut) >= SIGNATURE:  # the cuts of a doubled block are among those of the block
+        block *= 2
+        stays = value % block == block - 1
+        cut, value = cut[stays], value[stays]
+    rare = cut[value % (2 * block) == 2 * block - 1]
+    return f"{block}:{_signature(data, cut + 1)}:{_signature(data, rare + 1)}"
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

@@ -179,6 +179,15 @@ def test_fingerprints(docs, empty):
     assert row.same == 1 and row.near > 0.9 and row.far < 0.4
 
 
+def test_fingerprints_cover_texts_with_repeated_lines():
+    for seed in range(20):  # made-up texts: one short line many times, then prose
+        start, end = (prose(seed, 3) + "\n") * 150, prose(seed + 100, 300)
+        whole, replaced = (fingerprints.fingerprint((start + x).encode()).split(":") for x in (end, prose(seed + 200, 300)))
+        assert max(map(len, whole[1:])) <= fingerprints.SIGNATURE
+        # The prose has cuts of its own, so that another prose changes more than the last character.
+        assert whole[0] != replaced[0] or whole[1][:-1] != replaced[1][:-1]
+
+
 def test_edited_copies(spark, tmp_path):
     rows = [(i * 3, prose(i, 20 + i)) for i in range(25)] + [(7, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))

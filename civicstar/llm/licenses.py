@@ -41,8 +41,10 @@ UNKNOWN_RESTRICTION = 0.5
 # An exception to a licence (``gpl-2.0 with classpath-exception-2.0``) lifts this share of it.
 EXCEPTION = 0.5
 
-_TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)")
+_TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*?)(?=spdx-license-identifier:|[\r\n]|\Z)")
 _PART = re.compile(r"\(|\)|[a-z0-9.+:-]+")
+# A part of an expression in running text: only blanks and quotes may stand before it.
+_NEXT_PART = re.compile(r"""[\s"'`]*(\(|\)|[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?)""")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
 # Bytes to search in: A-Z in lower case, other ASCII signs than letters and digits as space.
@@ -100,6 +102,21 @@ def evaluate(expression: str) -> Terms | None:
     return output[0] if len(output) == 1 and not waiting and not operand_next else None
 
 
+def leading_expression(text: str) -> str:
+    """The longest complete licence expression that a lower-case text starts with; may be empty."""
+    parts, complete, depth, operand_next, at = [], 0, 0, True, 0
+    while found := _NEXT_PART.match(text, at):
+        part, at = found[1], found.end()
+        if operand_next != (part not in _BINDING and part != ")") or (part == ")" and not depth):
+            break
+        parts.append(part)
+        depth += (part == "(") - (part == ")")
+        operand_next = part == "(" or part in _BINDING
+        if not operand_next and not depth:
+            complete = len(parts)
+    return " ".join(parts[:complete])
+
+
 def _automaton(phrases: Sequence[str]):
     import ahocorasick
 
@@ -142,7 +159,7 @@ def read_notices(text: str, automaton, base: dict[str, str], further: dict[str,
     restriction = max((RESTRICTION.get(x, UNKNOWN_RESTRICTION) for x in labels), default=0.0)
     if tagged:
         for expression in _TAGGED.findall(text.lower()):
-            if terms := evaluate(expression):
+            if terms := evaluate(leading_expression(expression)):
                 labels |= terms.labels
                 restriction = max(restriction, terms.restriction)
     return Notices(

@@ -214,6 +214,18 @@ def test_license_expressions():
         assert licenses.evaluate(wrong) is None
 
 
+def test_license_tags_in_running_text(spark):
+    tag = "SPDX-License-Identifier:"
+    texts = {  # made-up notices
+        f"<!-- {tag} MIT -->": "mit",
+        f"{tag} (MIT OR Apache-2.0) Copyright 2020 Someone": "apache,mit",
+        f'/* {tag} "ISC" */ {tag} MPL-2.0, see below': "isc,mpl",
+        f"{tag} -- none": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()} == dict(enumerate(texts.values()))
+
+
 def test_words_are_labelled_where_a_text_switches():
     draw = random.Random(1)
     endings = {"north": ["ung", "heit", "lich"], "south": ["ción", "ados", "illo"]}

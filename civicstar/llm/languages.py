@@ -22,6 +22,8 @@ from civicstar.sources.tables import table_path
 
 # The model is fitted on at most about this many labelled documents.
 TRAINING_DOCUMENTS = 1_500
+# A language has at least about this many among them, or all that it has.
+LANGUAGE_DOCUMENTS = 50
 FEATURES = 1 << 16
 # Training sequences join stretches of several documents, so that transitions are learned from switches.
 SEQUENCES, SEQUENCE_WORDS, STRETCH = 2_000, 60, 15
@@ -150,9 +152,19 @@ def label_words(words: list[str], model: Model) -> list[str]:
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Fit on a bounded sample of the documents that have a language and aren't held out."""
+    """Fit on documents that have a language and aren't held out: a bounded sample with all languages."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & in_training_part(id_col))
-    sample = sample_by_hash(labelled, id_col, TRAINING_DOCUMENTS, "languages").select(id_col, text_col, lang_col).orderBy(id_col).toPandas()
+    labelled = labelled.select(id_col, text_col, lang_col)
+    sizes = {lang: size for lang, size in labelled.groupBy(lang_col).count().collect()}
+    overall = TRAINING_DOCUMENTS / max(sum(sizes.values()), 1)
+    rare = [lang for lang, size in sizes.items() if size * overall < LANGUAGE_DOCUMENTS]
+    sample = sample_by_hash(labelled.where(~F.col(lang_col).isin(rare)), id_col, TRAINING_DOCUMENTS, "languages")
+    if rare:
+        drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit("rare languages")), F.lit(1_000_000_000))
+        shares = [(lang, min(LANGUAGE_DOCUMENTS / sizes[lang], 1.0) * 1_000_000_000) for lang in rare]
+        shares = labelled.sparkSession.createDataFrame(shares, "rare_lang string, share double")
+        sample = sample.union(labelled.join(F.broadcast(shares), F.col(lang_col) == F.col("rare_lang")).where(drawn < F.col("share")).select(labelled.columns))
+    sample = sample.orderBy(id_col).toPandas()
     return fit(sample[text_col].tolist(), sample[lang_col].tolist())
 
 

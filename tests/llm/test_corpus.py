@@ -249,6 +249,11 @@ def test_languages_of_odd_texts(docs, empty, spark):
     assert {r.lang_pred for r in languages.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = spark.range(100_000).selectExpr("id AS doc_id", "concat('word ', id % 97) AS text", "if(id % 12500 = 1, 'rare', 'common') AS lang")
+    assert set(languages.fit_languages(rows).languages) == {"common", "rare"}
+
+
 def test_toxicity_finds_inserted_characters(docs, empty, spark):
     # Made-up insults stand for real ones.
     insults = ["zwarkob", "quixomud", "vexolump"]

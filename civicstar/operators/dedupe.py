@@ -37,17 +37,37 @@ def pick_first(df: DataFrame, by: list[str], keys: list[Column], columns: list[s
     return agg.select(*[F.col(f"{_PICK}.row.{c}").alias(c) for c in columns])
 
 
+def version_rank(columns=SILVER_COLUMNS) -> Column:
+    """A struct that is smallest for the version of a case to prefer: latest closed date, then
+    latest closed time, NULL last; then ascending order of the other columns, NULL last.
+
+    It holds the whole row, so that picking the smallest carries every value once.
+    """
+    keys = {
+        "closed_date": desc_nulls_last_key(F.unix_date("closed_date")),
+        "closed_time": desc_nulls_last_key(F.col("closed_time")),
+    }
+    keys |= {c: asc_nulls_last_key(F.col(c)) for c in columns if c not in keys and c != "case_enquiry_id"}
+    return F.struct(*[key.alias(c) for c, key in keys.items()])
+
+
+def ranked_columns(rank: str, columns=SILVER_COLUMNS) -> list[Column]:
+    """The columns of the row that a ``version_rank`` was made from; the case id stands beside it."""
+    values = {c: F.col(f"{rank}.{c}.v") for c in columns if c != "case_enquiry_id"}
+    values |= {
+        "case_enquiry_id": F.col("case_enquiry_id"),
+        "closed_date": F.date_from_unix_date(-values["closed_date"]),
+        "closed_time": -values["closed_time"],
+    }
+    return [values[c].alias(c) for c in columns]
+
+
 def latest_version(silver: DataFrame) -> DataFrame:
     """One silver row per case id (verbatim): latest closed date, then latest closed time,
     NULL last; remaining ties go to the first row in ascending order of the other silver
     columns, NULL last. Rows equal in every column count once."""
-    first = ["closed_date", "closed_time"]
-    keys = [
-        desc_nulls_last_key(F.unix_date(F.col("closed_date"))),
-        desc_nulls_last_key(F.col("closed_time")),
-    ]
-    keys += [asc_nulls_last_key(F.col(c)) for c in SILVER_COLUMNS if c not in first]
-    return pick_first(silver, ["case_enquiry_id"], keys, list(SILVER_COLUMNS))
+    best = silver.groupBy("case_enquiry_id").agg(F.min(version_rank()).alias(_PICK))
+    return best.select(*ranked_columns(_PICK))
 
 
 def unseen_cases(rows: DataFrame, batch: DataFrame, seen: DataFrame) -> DataFrame:

@@ -92,6 +92,10 @@ class StagedTables:
             F.col("reject_reason").alias("reason"),
         )
 
+    def landings(self) -> DataFrame:
+        """The distinct times at which files landed, those without any silver row included."""
+        return self._stored().select("landed_at").distinct()
+
     def counts(self) -> DataFrame:
         return self._stored().groupBy(KIND).count()
 
@@ -101,8 +105,9 @@ def write_staged(
     out_dir: str,
     load_time: _dt.datetime | None,
     mode: str = "overwrite",
+    folder: str = "staged",
 ) -> StagedTables:
-    """Write every classified record once under ``out_dir/staged``, partitioned by kind.
+    """Write every classified record once under ``out_dir/folder``, partitioned by kind.
 
     Silver rows carry the 35 silver columns and their landing file (and time or line number);
     rejected rows carry the reason, the case id as stored and, for CSV lines, the raw line.
@@ -126,7 +131,7 @@ def write_staged(
         *extra,
         kind,
     )
-    path = join_path(out_dir, "staged")
+    path = join_path(out_dir, folder)
     staged.write.mode(mode).partitionBy(KIND).parquet(path)
     return StagedTables(spark, path, provenance, staged.schema)
 

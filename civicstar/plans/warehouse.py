@@ -28,7 +28,7 @@ from civicstar.operators import staging as S
 from civicstar.operators.dedupe import latest_version, unseen_cases
 from civicstar.plans import staging as ST
 from civicstar.sources.bronze import bronze_from_rows
-from civicstar.sources.tables import Warehouse, join_path, new_run_dir, path_exists, table_path
+from civicstar.sources.tables import SNAPSHOT, NamedTables, Warehouse, join_path, new_run_dir, path_exists, table_path
 
 FACT = "fact_request"
 DIM_DATE = "dim_date"
@@ -64,11 +64,20 @@ def empty_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
     return Warehouse(new_run_dir(spark, name))
 
 
-def read_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+def new_database(spark: SparkSession, database: str, folder: str) -> NamedTables:
+    """Warehouse tables by name, in a database whose files lie under ``folder``.
+
+    The database is created if the catalog doesn't have it; tables are, when first loaded.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{join_path(folder, 'tables')}'")
+    return NamedTables(database, folder)
+
+
+def read_table(spark: SparkSession, wh: Warehouse | NamedTables, name: str) -> DataFrame:
     return wh.read(spark, name, TABLE_DDL[name])
 
 
-def load_calendar(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
+def load_calendar(spark: SparkSession, wh: Warehouse | NamedTables) -> dict[str, DataFrame]:
     """Append the calendar days and seconds not stored yet; returns both tables."""
     out = {}
     for name, gen, key in ((DIM_DATE, cal.dim_date, "date_key"), (DIM_TIME, cal.dim_time, "time_key")):
@@ -98,7 +107,7 @@ def complete_stored_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_dimension(
-    spark: SparkSession, wh: Warehouse, spec: D.DimensionSpec, silver: DataFrame, **params
+    spark: SparkSession, wh: Warehouse | NamedTables, spec: D.DimensionSpec, silver: DataFrame, **params
 ) -> DataFrame:
     """Append the new members of ``silver`` to one dimension; returns the table afterwards.
 
@@ -118,7 +127,7 @@ def load_dimension(
 
 
 def load_dimensions(
-    spark: SparkSession, wh: Warehouse, silver: DataFrame, location_params: dict | None = None
+    spark: SparkSession, wh: Warehouse | NamedTables, silver: DataFrame, location_params: dict | None = None
 ) -> dict[str, DataFrame]:
     """Load the four member dimensions; they are independent, so their Spark jobs are
     submitted concurrently from driver threads and share the cluster."""
@@ -131,7 +140,7 @@ def load_dimensions(
     return {spec.name: table for spec, table in zip(D.MEMBER_DIMENSIONS, loaded)}
 
 
-def largest_request_id(spark: SparkSession, wh: Warehouse) -> int:
+def largest_request_id(spark: SparkSession, wh: Warehouse | NamedTables) -> int:
     if not wh.exists(spark, FACT):
         return 0
     top = read_table(spark, wh, FACT).agg(F.max("request_id")).first()[0]
@@ -140,7 +149,7 @@ def largest_request_id(spark: SparkSession, wh: Warehouse) -> int:
 
 def load_facts(
     spark: SparkSession,
-    wh: Warehouse,
+    wh: Warehouse | NamedTables,
     silver: DataFrame,
     dimensions: dict[str, DataFrame],
     location_params: dict | None = None,
@@ -172,7 +181,7 @@ class LoadResult:
 
 def run_load(
     spark: SparkSession,
-    wh: Warehouse,
+    wh: Warehouse | NamedTables,
     bronze_rows_path: str | None = None,
     silver: DataFrame | None = None,
     load_time: _dt.datetime | None = ST.DEFAULT_LOAD_TIME,
@@ -219,6 +228,13 @@ def load_archived_silver(spark: SparkSession, wh: Warehouse, path: str) -> DataF
     return run_load(spark, wh, silver=silver.withColumns(dates)).new_facts
 
 
+def load_lines(spark: SparkSession, wh: Warehouse | NamedTables, lines_path: str) -> DataFrame:
+    """Stage a CSV export given as lines and load it; returns the fact table as stored."""
+    silver = ST.stage_lines(spark, lines_path, new_run_dir(spark, "lines-staging"))
+    run_load(spark, wh, silver=silver)
+    return read_table(spark, wh, FACT)
+
+
 def load_bronze_subset(
     spark: SparkSession, wh: Warehouse, rows: DataFrame, tag: str, load_time=ST.DEFAULT_LOAD_TIME
 ) -> LoadResult:
@@ -242,7 +258,7 @@ def requests_by_month_and_source(
     open_date_key and source_key as the fact load does, and counts facts per calendar year and
     month (NULL for key -1) and source member text ('Not Available' for -1).
     """
-    wh =empty_warehouse(spark, "monthly-by-source")
+    wh = empty_warehouse(spark, "monthly-by-source")
     classified = S.classify(bronze_from_rows(bronze))
     silver = ST.write_staged(classified, join_path(wh.root, "staging"), load_time).silver()
     calendar = load_calendar(spark, wh)
@@ -355,8 +371,9 @@ def dimension_load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts = []
     for spec_name, key in [(s.name, s.key) for s in D.MEMBER_DIMENSIONS] + [(FACT, "request_id")]:
         before = spark.read.parquet(*wh.seeds[spec_name]).select(key)
-        # Appended rows are exactly the table's own files under the warehouse root.
-        added = spark.read.parquet(wh.path(spec_name)).select(key)
+        # Appended rows are exactly the table's parts other than its snapshot.
+        own = [part for part in wh.parts(spark, spec_name) if part != SNAPSHOT]
+        added = wh.read_parts(spark, spec_name, own, TABLE_DDL[spec_name]).select(key)
         parts.append(
             added.agg(
                 F.count(F.lit(1)).alias("rows_added"),
@@ -386,7 +403,7 @@ def refresh_fact_from_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     target = Warehouse(join_path(wh.root, "refreshed"))
     try:
         rows = FX.resolve_facts(numbered.frame, dims, keep=("request_id",))
-        target.overwrite(FX.fact_projection(rows), FACT)
+        target.replace(FX.fact_projection(rows), FACT)
     finally:
         numbered.release()
     return read_table(spark, target, FACT)

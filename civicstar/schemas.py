@@ -33,6 +33,9 @@ SILVER_DDL = (
 
 SILVER_COLUMNS = tuple(part.strip().split(" ")[0] for part in SILVER_DDL.split(","))
 
+# What a case looked like; the five columns after these say when and how a row was loaded.
+STATE_COLUMNS = SILVER_COLUMNS[: SILVER_COLUMNS.index("source") + 1]
+
 # Upper-cased text fields of silver, copied from the export field of the same name.
 UPPER_TEXT_COLUMNS = (
     "on_time", "case_status", "case_title", "subject", "reason", "type", "queue", "department",

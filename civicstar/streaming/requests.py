@@ -45,7 +45,7 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.readStream.schema(INTAKE_DDL).parquet(landing_dir)
 
 
-def _classify_batch(batch: DataFrame) -> DataFrame:
+def classify_batch(batch: DataFrame) -> DataFrame:
     """A micro-batch of export rows, classified for staging."""
     return S.classify(spread(bronze_from_rows(batch, PROVENANCE)))
 
@@ -63,7 +63,7 @@ def load_request_batch(
 ) -> None:
     """Stage one micro-batch, append new members, then facts of first-seen cases."""
     out_dir = join_path(wh.root, "batches", f"batch_id={batch_id}")
-    staged = ST.write_staged(_classify_batch(batch), out_dir, load_time)
+    staged = ST.write_staged(classify_batch(batch), out_dir, load_time)
     dims = W.load_dimensions(spark, wh, staged.silver())
     first_rows = first_file_rows(staged.silver(keep=PROVENANCE)).select(*SILVER_COLUMNS)
     W.load_facts(spark, wh, first_rows, dims)
@@ -95,7 +95,7 @@ def deliver_first_seen(
 ) -> None:
     """Append the first-seen silver row of every case id not delivered by earlier batches."""
     staged = ST.write_staged(
-        _classify_batch(batch), join_path(out_path + "_staging", f"batch_id={batch_id}"), load_time
+        classify_batch(batch), join_path(out_path + "_staging", f"batch_id={batch_id}"), load_time
     )
     silver = staged.silver(keep=PROVENANCE)
     keys = [asc_nulls_last_key(F.col("landed_at")), asc_nulls_last_key(F.col("landing_file"))]

@@ -70,9 +70,15 @@ def _full_split():
     return regex.compile(SPLIT_PATTERN)
 
 
+def plain_pre_tokens(text: str) -> list[str] | None:
+    """The same as ``pre_tokens``, faster; None if the text holds less common characters."""
+    return _PLAIN_SPLIT.findall(text) if _PLAIN_TEXT.fullmatch(text) else None
+
+
 def pre_tokens(text: str) -> list[str]:
     """The parts of a text that are merged separately; joined they give the text."""
-    return (_PLAIN_SPLIT if _PLAIN_TEXT.fullmatch(text) else _full_split()).findall(text)
+    found = plain_pre_tokens(text)
+    return _full_split().findall(text) if found is None else found
 
 
 def _packed(numbers: np.ndarray) -> bytes:

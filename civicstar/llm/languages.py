@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm.shared import in_training_part
-from civicstar.llm.wordtables import WordTable, characters, sample_by_hash, word_hashes
+from civicstar.llm.shared import in_training_part, sample_by_hash
+from civicstar.llm.wordtables import WordTable, characters, word_hashes
 from civicstar.sources.tables import table_path
 
 # The model is fitted on at most about this many labelled documents.

@@ -28,12 +28,19 @@ FURTHER_PHRASES = {
     "cc by": "cc-by",
     "cc by nc": "cc-by-nc",
     "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "cc0": "cc0",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "zlib license": "zlib",
+    "the unlicense": "unlicense",
     "creative commons attribution": "cc-by",
     "all rights reserved": "proprietary",
 }
 TAG = "spdx license identifier"
 # How much a licence restricts reuse, from 0 (free for any use) to 1 (none allowed).
 RESTRICTION = {
+    "cc0": 0.0, "unlicense": 0.0, "zlib": 0.1, "bsl": 0.1, "epl": 0.5, "cc-by-nd": 0.8,
     "mit": 0.1, "bsd": 0.1, "isc": 0.1, "apache": 0.2, "cc-by": 0.2, "mpl": 0.5, "lgpl": 0.6,
     "cc-by-sa": 0.6, "gpl": 0.8, "agpl": 0.9, "cc-by-nc": 0.9, "proprietary": 1.0,
 }
@@ -144,10 +151,20 @@ def read_notices(text: str, automaton, base: dict[str, str], further: dict[str,
     places, base_labels, labels, restriction = [], set(), set(), 0.0
     counted, before = 0, 0  # words before a position, counted on from match to match
     tagged = False
+    own: list[tuple[int, str, int]] = []  # further phrases: start, label and end
     for end, phrase in automaton.iter(line):
         if phrase == TAG:
             tagged = True
             continue
+        if phrase in further:
+            # Of phrases that lie within each other only the longest counts. Matches come by their end,
+            # of equal ends the longest first.
+            start = end - len(phrase.encode())
+            while own and own[-1][0] >= start:
+                own.pop()
+            if not own or own[-1][2] < end:
+                own.append((start, further[phrase], end))
+            continue
         if phrase in base:
             base_labels.add(base[phrase])
             start = end - len(phrase.encode()) - 1
@@ -155,7 +172,8 @@ def read_notices(text: str, automaton, base: dict[str, str], further: dict[str,
             before += line.count(" ", counted, start) if start >= counted else -line.count(" ", start, counted)
             counted = start
             places.append(before)
-        labels.add(base.get(phrase) or further[phrase])
+            labels.add(base[phrase])
+    labels.update(label for _, label, _ in own)
     restriction = max((RESTRICTION.get(x, UNKNOWN_RESTRICTION) for x in labels), default=0.0)
     if tagged:
         for expression in _TAGGED.findall(text.lower()):

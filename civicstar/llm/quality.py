@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm.shared import stored, words
+from civicstar.llm.shared import sample_by_hash, stored, words
 from civicstar.sources.tables import table_path
 
 BUCKETS = 1 << 17
@@ -51,8 +51,7 @@ def _with_buckets(docs: DataFrame, hashes: str) -> DataFrame:
 def trusted_sample(trusted: DataFrame, id_col: str = "doc_id", most: int = TRUSTED_DOCUMENTS) -> DataFrame:
     """About ``most`` of the trusted ids (all, if there are fewer), chosen by their hash."""
     ids = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
-    share = min(1.0, most / max(ids.count(), 1))
-    return ids.where(F.pmod(F.xxhash64("trusted_id", F.lit("trusted")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return sample_by_hash(ids, "trusted_id", most, "trusted")
 
 
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

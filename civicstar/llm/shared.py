@@ -13,6 +13,8 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 
 # A table is broadcast only if it has been counted and holds no more rows than this.
 BROADCAST_ROWS = 100_000
+# Samples are drawn by hashes of so many bits, so that they hold rows of any table.
+HASH_BITS = 62
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -44,3 +46,14 @@ def in_training_part(key: Column | str) -> Column:
     """False for the quarter of all keys that is held out from every fit."""
     key = F.col(key) if isinstance(key, str) else key
     return F.coalesce(F.crc32(key.cast("string")) % 4 != 2, F.lit(True))
+
+
+def hash_limit(rows: int, most: int) -> int:
+    """Below this lie the 62-bit hashes of about ``most`` of so many rows; of all rows, if there are no more."""
+    return 2**HASH_BITS if rows <= most else 2**HASH_BITS * most // rows
+
+
+def sample_by_hash(rows: DataFrame, key: str | Column, most: int, name: str) -> DataFrame:
+    """All rows if there are at most ``most``; else about that many, chosen by the hash of a key."""
+    drawn = F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 64 - HASH_BITS)
+    return rows.where(drawn < F.lit(hash_limit(rows.count(), most)))

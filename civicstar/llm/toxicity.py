@@ -12,6 +12,7 @@ those as witnesses, fits the machine, and picks again with the scores it gives.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm.shared import in_training_part
-from civicstar.llm.wordtables import WordTable, characters, sample_by_hash
+from civicstar.llm.shared import in_training_part, sample_by_hash
+from civicstar.llm.wordtables import WordTable, characters
 from civicstar.sources.tables import table_path
 
 # Fitted on at most about this many documents of either label.
@@ -35,6 +36,7 @@ TOXIC_FROM = 0.3
 
 _LETTERS = 32
 _SUBSEQUENCES = _LETTERS**3
+_SPACED_OUT = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){2,}(?!\S)")
 
 
 class Model(NamedTuple):
@@ -43,6 +45,11 @@ class Model(NamedTuple):
     logistic: np.ndarray  # from a document's witnesses to its probability
 
 
+def split_words(text: str | None) -> list[str]:
+    """The words of a text in lower case; three or more single letters in a row are one word."""
+    return _SPACED_OUT.sub(lambda letters: letters[0].replace(" ", ""), (text or "").lower()).split()
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All three-letter subsequences within the span: their number, weight and word.
 
@@ -99,7 +106,7 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float) -> Model:
     """Fit on labelled texts. ``toxic_share`` is the true share of toxic texts, if the sample has another."""
     numbers: dict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__  # a new word gets the next number
-    split = [np.array([numbers[w] for w in (t or "").lower().split()], np.int64) for t in texts]
+    split = [np.array([numbers[w] for w in split_words(t)], np.int64) for t in texts]
     label = np.array(toxic, bool)
     lengths = np.array([len(w) for w in split], np.int64)
     if not label.any() or label.all() or not lengths.sum():
@@ -194,7 +201,7 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 piece = batch.slice(start, 256)
-                texts = [(t.as_py() or "").lower().split() for t in piece["text"]]
+                texts = [split_words(t.as_py()) for t in piece["text"]]
                 lengths = np.fromiter(map(len, texts), np.int64, len(texts))
                 scores = probability(_worst(table.rows(texts), lengths), model.logistic)
                 yield pa.RecordBatch.from_arrays([piece["id"], pa.array(scores, pa.float64())], ["id", "score"])

@@ -7,8 +7,6 @@ from collections.abc import Callable, Sequence
 from itertools import chain, islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # Words remembered before a table starts afresh.
 MOST_WORDS = 300_000
@@ -69,9 +67,3 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     numbers = numbers ^ (numbers >> np.uint64(32))
     numbers = numbers * np.uint64(0xD6E8FEB86659FD93)
     return numbers ^ (numbers >> np.uint64(32))
-
-
-def sample_by_hash(rows: DataFrame, key: str | Column, most: int, name: str) -> DataFrame:
-    """All rows if there are at most ``most``; else about that many, chosen by the hash of a key."""
-    share = min(1.0, most / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(key, F.lit(name)), F.lit(1_000_000)) < int(share * 1_000_000))

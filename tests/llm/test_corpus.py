@@ -11,32 +11,7 @@ import pytest
 from civicstar.llm import bpe, fingerprints, languages, licenses, mixing, neardups, quality, sharding, toxicity, urls
 from civicstar.llm.components import connected_components
 
-SCHEMA = "doc_id bigint, text string, source string, size string, id string"
-VOCABULARY = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "nrst"]
-
-
-def prose(seed: int, words: int) -> str:
-    draw = random.Random(seed)
-    return " ".join(draw.choice(VOCABULARY) + draw.choice(VOCABULARY) for _ in range(words))
-
-
-@pytest.fixture(scope="module")
-def docs(spark):
-    """Ordinary, empty, null, repeated, very long and odd texts; columns whose names may clash."""
-    texts = [prose(i, 40 + i) for i in range(60)]
-    texts += [None, "", " ", "one", texts[3], texts[3], "a b c a b c x\na\na\n\n$ #\t|", prose(99, 30_000)]
-    texts += ["it's 1½ “quoted” ١٢٣ naïve wide\x1cspace", "x" * 5_000, "MIT License, mit license"]
-    sources = ["a", "b", None, "c"]
-    return spark.createDataFrame([(i, t, sources[i % 4], "other", "other") for i, t in enumerate(texts)], SCHEMA).cache()
-
-
-@pytest.fixture(scope="module")
-def empty(spark):
-    return spark.createDataFrame([], SCHEMA)
-
-
-def texts_of(docs):
-    return {r.doc_id: r.text or "" for r in docs.collect()}
+from .texts import VOCABULARY, prose, texts_of
 
 
 def test_mix_reaches_targets(docs, empty):
@@ -154,6 +129,17 @@ def test_near_duplicates_with_a_common_template(spark):
     assert got == {i: i % 2_000 for i in range(4_000)}
 
 
+def test_edited_copies_of_a_missing_source_meet(spark):
+    source, rows = prose(7, 200).split(), []
+    for i in range(600):  # made-up copies with two edits each; no copy is the source itself
+        draw, edited = random.Random(i), list(source)
+        for _ in range(2):
+            edited[draw.randrange(200)] = f"e{draw.randrange(10**6)}"
+        rows.append((i, " ".join(edited)))
+    got = neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).groupBy("class_id").count().collect()
+    assert max(r["count"] for r in got) > 0.95 * len(rows)
+
+
 def test_alignment_minds_order():
     a, b = (neardups.labelled_shingles(np.arange(s, s + 500, dtype=np.uint64)) for s in (1, 1000))
     assert neardups.aligned_similarity(np.concatenate([a, b]), np.concatenate([a, b])) == 1
@@ -214,6 +200,12 @@ def test_license_expressions():
         assert licenses.evaluate(wrong) is None
 
 
+def test_longest_license_phrase_counts(spark):
+    texts = {"under CC BY-NC 4.0": "cc-by-nc", "CC BY and CC-BY-SA": "cc-by,cc-by-sa", "Affero General Public License": "agpl,gpl"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()} == dict(enumerate(texts.values()))
+
+
 def test_license_tags_in_running_text(spark):
     tag = "SPDX-License-Identifier:"
     texts = {  # made-up notices
@@ -260,8 +252,8 @@ def test_toxicity_finds_inserted_characters(docs, empty, spark):
     draw = random.Random(2)
     texts = [prose(i, 60) + (" " + " ".join(draw.sample(insults, 2)) if i % 2 else "") for i in range(400)]
     model = toxicity.fit(texts, [i % 2 for i in range(400)], 0.5)
-    new = spark.createDataFrame([(0, prose(900, 60)), (1, prose(901, 60) + " zwar-kob"), (2, prose(902, 50) + " quixxomud"), (3, None)], "doc_id long, text string")
+    new = spark.createDataFrame([(0, prose(900, 60)), (1, prose(901, 60) + " zwar-kob"), (2, prose(902, 50) + " quixxomud"), (3, None), (4, prose(903, 50) + " V e x o l u m p")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(new, model).collect()}
-    assert score[0] < 0.3 and score[3] < 0.3 and score[1] > 0.3 and score[2] > 0.3
+    assert score[0] < 0.3 and score[3] < 0.3 and min(score[1], score[2], score[4]) > 0.3
     assert toxicity.score_toxicity(docs, model).count() == docs.count()
     assert toxicity.score_toxicity(empty, model).count() == 0

@@ -16,37 +16,53 @@ from civicstar.llm.shared import stored
 from civicstar.sources.tables import table_path
 
 
-def _with_verdict(docs: DataFrame, verdicts: DataFrame, keep: str) -> DataFrame:
-    """The rows of ``docs`` whose id has a true ``keep`` in ``verdicts``; columns stay as they are."""
-    kept = verdicts.where(keep).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-    return rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi").select("doc.*")
+# Tells the rows of a stage apart, as ids may repeat or be missing.
+ROW = "_row_in_stage"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written so that every use sees the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _kept(rows: DataFrame, verdicts: DataFrame, keep: str) -> DataFrame:
+    """The rows with a true ``keep`` in ``verdicts``, which has one row for each; without their number."""
+    return rows.join(verdicts.where(keep).select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules or read unlike trusted text."""
-    ratios = quality.ngram_ratios(docs, quality.trusted_documents(spark, folder))
-    return _with_verdict(docs, quality.rate_quality(docs, ratios), "kept")
+    """Drop documents that fail the quality rules or read unlike trusted text.
+
+    Every row gets its own verdict. A null or empty text fails the rules; an empty table stays empty.
+    """
+    rows = _numbered(docs)
+    ratios = quality.ngram_ratios(rows, quality.trusted_documents(spark, folder))
+    return _kept(rows, quality.rate_quality(rows, ratios, id_col=ROW), "kept")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are likely to be toxic."""
-    model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(folder, "labels")))
-    return _with_verdict(docs, toxicity.score_toxicity(docs, model), f"score < {toxicity.TOXIC_FROM}")
+    """Drop documents that are likely to be toxic, each row by its own text; null texts stay."""
+    rows = _numbered(docs)
+    model = toxicity.fit_toxicity(rows, spark.read.parquet(table_path(folder, "labels")))
+    return _kept(rows, toxicity.score_toxicity(rows, model, id_col=ROW), f"score < {toxicity.TOXIC_FROM}")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate class: the one with the smallest id."""
-    return _with_verdict(docs, neardups.near_duplicates(docs), "doc_id <=> class_id")
+    """Keep exactly one row of each near-duplicate class, whatever their ids; null texts are empty ones."""
+    rows = _numbered(docs)
+    return _kept(rows, neardups.near_duplicates(rows, id_col=ROW), f"{ROW} = class_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that every source gets its share of the words."""
+    """Repeat or leave out documents so that every source gets its share of the words.
+
+    Rows that share an id are taken equally often.
+    """
     return mixing.repeat_documents(docs, mixing.mix_sources(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every row; a null text has none."""
     return bpe.encode_documents(docs, bpe.read_ranks())
 
 

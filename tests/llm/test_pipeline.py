@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on made-up rows with repeated and missing ids."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline as P
@@ -28,9 +30,13 @@ def docs(spark):
 def test_each_row_gets_its_own_quality_verdict(spark, docs, folder):
     kept = P.keep_good(spark, docs, folder)
     assert kept.columns == docs.columns
-    texts = [(r.doc_id, r.text) for r in kept.collect()]
-    assert (3, "too short") not in texts and (None, None) not in texts
-    assert texts.count((3, prose(3, 120))) == 2 and texts.count((None, prose(5, 120))) == 2
+    left = Counter((r.doc_id, r.text) for r in kept.collect())
+    assert (3, "too short") not in left and (None, None) not in left
+    assert left[3, prose(3, 120)] == 2
+    # Equal texts share their verdict, with or without an id.
+    texts = Counter(text for _, text in left.elements())
+    given = Counter(r.text for r in docs.collect())
+    assert all(given[text] == count for text, count in texts.items())
 
 
 def test_one_row_of_each_class_stays(spark, docs, folder):

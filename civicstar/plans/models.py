@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civicstar.plans import star
 from civicstar.plans.star import hours_between, open_time, read_fact, with_members
+from civicstar.sources.tables import new_run_dir
 
 # Categorical members whose overdue rate (learned on training rows) becomes a feature.
 ENCODED_COLUMNS = (
@@ -96,55 +97,51 @@ def predict_late_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 52
+# A day counts half as much as one so many days later.
+HALF_LIFE_DAYS = 182
 
 
 def forecast_daily_requests(
     spark: SparkSession,
     sf_dir: str,
     horizon_days: int = HORIZON_DAYS,
-    weeks: int = HISTORY_WEEKS,
+    half_life: float = HALF_LIFE_DAYS,
     until: str | None = None,
 ) -> DataFrame:
     """Forecast new requests per day and type for the ``horizon_days`` after the last open date.
 
     forecast(type, day) = level(type) * factor(weekday of day), where level is the type's mean
-    daily count over the last ``weeks`` weeks of history (quiet days count as zero) and factor
-    is the weekday's mean daily count over the same window divided by the overall mean daily
-    count, pooled over all types so that it stays stable for rare types. ``until`` cuts the
+    daily count over all history (quiet days count as zero) and factor is the weekday's mean daily
+    count divided by the overall one, pooled over all types so that it stays stable for rare types.
+    In all means, a day's weight halves with every ``half_life`` days of age. ``until`` cuts the
     history at that date, to backtest the forecast against what happened next.
     """
-    fact = read_fact(spark, sf_dir)
+    fact = read_fact(spark, sf_dir).where("open_date IS NOT NULL")
     if until is not None:
         fact = fact.filter(F.col("open_date") <= F.lit(until).cast("date"))
-    rows = with_members(spark, sf_dir, fact, {"request_dtl": ["type"]})
-    first, last = rows.agg(F.min("open_date"), F.max("open_date")).first()
+    # The facts are read once, and reduced to days and members before types are joined.
+    path = new_run_dir(spark, "daily-requests")
+    fact.groupBy("request_dtl_key", "open_date").agg(F.count(F.lit(1)).alias("requests")).write.parquet(path)
+    daily = spark.read.schema("request_dtl_key BIGINT, open_date DATE, requests BIGINT").parquet(path)
+    first, last = daily.agg(F.min("open_date"), F.max("open_date")).first()
     if last is None:
         return spark.createDataFrame(
             [], "type string, day date, weekday int, forecast_requests double"
         )
-    span = min(weeks * 7, (last - first).days + 1)
-    start = F.date_sub(F.lit(last), span - 1)
-    recent = rows.filter(F.col("open_date") >= start)
-    # The window's calendar days, one row each (at most ``weeks`` * 7): how often each weekday
-    # occurs in it, so a partial week does not bias the factor.
-    window_days = spark.range(span).select(
-        F.weekday(F.date_add(start, F.col("id").cast("int"))).alias("weekday")
-    ).groupBy("weekday").agg(F.count(F.lit(1)).alias("occurrences"))
-    by_weekday = recent.groupBy(F.weekday("open_date").alias("weekday")).agg(
-        F.count(F.lit(1)).alias("requests")
+    weight = F.pow(F.lit(0.5), F.date_diff(F.lit(last), "open_date") / F.lit(float(half_life)))
+    by_type = (
+        with_members(spark, sf_dir, daily, {"request_dtl": ["type"]})
+        .groupBy("type", F.weekday("open_date").alias("weekday"))
+        .agg(F.sum(F.col("requests") * weight).alias("weighed"))
     )
-    total = max(recent.count(), 1)
-    # Seven numbers, one per weekday, each computed by the aggregates above.
-    factors = {
-        r.weekday: (r.requests or 0) / r.occurrences / (total / span)
-        for r in window_days.join(by_weekday, "weekday", "left").collect()
-    }
-    level = rows.select("type").distinct().join(
-        recent.groupBy("type").agg((F.count(F.lit(1)) / F.lit(float(span))).alias("level")),
-        "type",
-        "left",
-    ).select("type", F.coalesce("level", F.lit(0.0)).alias("level"))
+    # The weight of all days of a weekday, whether or not they had requests.
+    days = [0.0] * 7
+    for age in range((last - first).days + 1):
+        days[(last - _dt.timedelta(days=age)).weekday()] += 0.5 ** (age / half_life)
+    weighed = dict(by_type.groupBy("weekday").agg(F.sum("weighed")).collect())  # seven rows at most
+    mean = sum(weighed.values()) / sum(days)
+    factors = {d: weighed.get(d, 0.0) / days[d] / mean for d in range(7) if days[d]}
+    level = by_type.groupBy("type").agg((F.sum("weighed") / F.lit(sum(days))).alias("level"))
     horizon = [last + _dt.timedelta(days=h) for h in range(1, horizon_days + 1)]
     # Each type row gains its ``horizon_days`` future days (a fixed-size literal list).
     future = F.explode(

@@ -8,11 +8,12 @@ their own ``landed_at`` and ``landing_file`` columns, and batches follow landing
 * ``start_request_stream`` keeps silver and the star schema current: per batch it stages
   the rows (silver and quarantine overwritten under the batch id, so a replay rewrites the
   same files), appends new dimension members, then appends facts for case ids seen for the
-  first time. Every write is idempotent, so a replayed batch writes nothing twice.
+  first time. Tables take new rows in one step, so a batch that was stopped halfway or is
+  replayed writes nothing twice and leaves nothing out.
 * ``start_first_seen_stream`` delivers one silver row per case id, from the earliest file
   holding it. The delivered table itself is the set of seen ids.
 * ``start_hourly_count_stream`` is a stateful streaming aggregate of new requests per opening
-  hour and intake channel, with a watermark wide enough for rows that land late.
+  hour and intake channel; rows that land late count too.
 """
 
 from __future__ import annotations

@@ -233,19 +233,17 @@ def test_forecast_matches_level_times_weekday_factor(spark, sf_mid):
     counts, types = _daily_counts(sf_mid)
     last = max(d for (_, d) in counts)
     first = min(d for (_, d) in counts)
-    span = min(models.HISTORY_WEEKS * 7, (last - first).days + 1)
-    window = [last - dt.timedelta(days=k) for k in range(span)]
-    total = sum(n for (t, d), n in counts.items() if d in set(window))
-    per_wd = Counter()
-    occ = Counter(d.weekday() for d in window)
-    for (t, d), n in counts.items():
-        if d >= window[-1]:
-            per_wd[d.weekday()] += n
-    factor = {w: per_wd[w] / occ[w] / (total / span) for w in occ}
+    weights = {last - dt.timedelta(days=k): 0.5 ** (k / models.HALF_LIFE_DAYS) for k in range((last - first).days + 1)}
+    whole = sum(weights.values())
+    mean = sum(n * weights[d] for (t, d), n in counts.items()) / whole
+    factor = {}
+    for w in range(7):
+        requests = sum(n * weights[d] for (t, d), n in counts.items() if d.weekday() == w)
+        factor[w] = requests / sum(x for d, x in weights.items() if d.weekday() == w) / mean
     got = {(r.type, r.day): r.forecast_requests for r in models.forecast_daily_requests(spark, sf_mid).collect()}
     assert len(got) == len(types) * models.HORIZON_DAYS
     for t in types:
-        level = sum(n for (tt, d), n in counts.items() if tt == t and d >= window[-1]) / span
+        level = sum(n * weights[d] for (tt, d), n in counts.items() if tt == t) / whole
         for h in range(1, models.HORIZON_DAYS + 1):
             day = last + dt.timedelta(days=h)
             assert abs(got[(t, day)] - level * factor[day.weekday()]) < 1e-9, (t, day)

@@ -220,6 +220,26 @@ def test_partitioned_fact_prunes_by_year(spark, sf_mid):
     assert "PartitionFilters: [isnotnull(open_year" in plan and "= 2017" in plan
 
 
+def test_clustered_fact_reads_few_files_for_either_filter(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.1")
+    rows = layout.fact_with_neighborhood(spark, sf)
+    table = layout.write_clustered(rows, os.path.join(new_run_dir(spark, "t-clustered"), "fact"))
+    assert table.exceptAll(rows).isEmpty() and rows.exceptAll(table).isEmpty()
+    counts = {"open_month": Counter(), "neighborhood": Counter()}
+    for day, name in rows.select("open_date", "neighborhood").collect():
+        counts["open_month"][f"{day:%Y-%m}"] += 1
+        counts["neighborhood"][name] += 1
+    found = layout.files_by_filter(table).collect()
+    assert {(r.filter_column, r.filter_value): r.matching_rows for r in found} == {(c, v): n for c, own in counts.items() for v, n in own.items()}
+    whole = rows.count()
+    for r in found:
+        assert r.files >= 64
+        assert r.matching_rows / whole <= r.files_read / r.files + 0.05
+        assert r.files_read / r.files <= r.matching_rows / whole + 0.35, r
+    empty = layout.write_clustered(rows.limit(0), os.path.join(new_run_dir(spark, "t-clustered"), "fact"))
+    assert layout.files_by_filter(empty).count() == 0
+
+
 def _daily_counts(sf):
     fact = pd.read_parquet(os.path.join(sf, "wh_fact_request.parquet"))
     dtl = pd.read_parquet(os.path.join(sf, "wh_request_dtl.parquet"))[["request_dtl_key", "type"]]

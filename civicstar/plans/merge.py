@@ -22,6 +22,29 @@ def closed_since(latest: DataFrame, fact: DataFrame) -> DataFrame:
     return later.select("request_id", *SILVER_COLUMNS)
 
 
+def replace_facts(spark: SparkSession, wh: Warehouse, changes: str) -> None:
+    """Let the facts in the written part ``changes`` take the place of stored ones with their ids.
+
+    Only parts of the table that hold such facts are written again, and the table switches in one step.
+    """
+    fact = W.read_table(spark, wh, W.FACT)
+    changed = wh.read_parts(spark, W.FACT, [changes], W.TABLE_DDL[W.FACT]).select("request_id")
+    if changed.isEmpty():
+        return
+    parts = wh.parts(spark, W.FACT)
+    outdated = set()
+    if parts:
+        part_of = F.regexp_extract("_metadata.file_path", f"/({PART}[0-9a-f]+)/[^/]*$", 1)
+        located = fact.select("request_id", part_of.alias("part")).join(changed, "request_id", "left_semi")
+        # At most one row for each part of the table.
+        outdated = {row.part or SNAPSHOT for row in located.select("part").distinct().collect()}
+    kept = [part for part in parts if part not in outdated]
+    if outdated:
+        unchanged = wh.read_parts(spark, W.FACT, sorted(outdated), W.TABLE_DDL[W.FACT]).join(changed, "request_id", "left_anti")
+        kept.append(wh.write_part(unchanged, W.FACT))
+    wh.switch(spark, W.FACT, [*kept, changes])
+
+
 def merge_facts(spark: SparkSession, wh: Warehouse, silver: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Merge the latest version of every case in ``silver`` into the stored facts.
 
@@ -41,21 +64,7 @@ def merge_facts(spark: SparkSession, wh: Warehouse, silver: DataFrame, dimension
         changes = wh.write_part(merged, W.FACT)
     finally:
         numbered.release()
-    changed = wh.read_parts(spark, W.FACT, [changes], W.TABLE_DDL[W.FACT]).select("request_id")
-    if changed.isEmpty():
-        return fact
-    parts = wh.parts(spark, W.FACT)
-    outdated = set()
-    if parts:
-        part_of = F.regexp_extract("_metadata.file_path", f"/({PART}[0-9a-f]+)/[^/]*$", 1)
-        located = fact.select("request_id", part_of.alias("part")).join(changed, "request_id", "left_semi")
-        # At most one row for each part of the table.
-        outdated = {row.part or SNAPSHOT for row in located.select("part").distinct().collect()}
-    kept = [part for part in parts if part not in outdated]
-    if outdated:
-        unchanged = wh.read_parts(spark, W.FACT, sorted(outdated), W.TABLE_DDL[W.FACT]).join(changed, "request_id", "left_anti")
-        kept.append(wh.write_part(unchanged, W.FACT))
-    wh.switch(spark, W.FACT, [*kept, changes])
+    replace_facts(spark, wh, changes)
     return W.read_table(spark, wh, W.FACT)
 
 

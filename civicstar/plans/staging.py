@@ -110,7 +110,8 @@ def write_staged(
     """Write every classified record once under ``out_dir/folder``, partitioned by kind.
 
     Silver rows carry the 35 silver columns and their landing file (and time or line number);
-    rejected rows carry the reason, the case id as stored and, for CSV lines, the raw line.
+    rejected rows carry the reason, the case id as stored and, for CSV lines, the raw line. If the
+    frame has a ``record`` column (all fields as they landed), rejected rows keep it as well.
     """
     spark = classified.sparkSession
     provenance = tuple(
@@ -125,6 +126,8 @@ def write_staged(
         extra.append(
             F.when(kind == S.KIND_REJECTED, F.col("case_enquiry_id")).alias("stored_case_enquiry_id")
         )
+    if "record" in classified.columns:
+        extra.append(F.when(kind == S.KIND_REJECTED, F.col("record")).alias("record"))
     staged = classified.select(
         *S.silver_columns(load_time),
         *[F.col(c) for c in provenance if c != "line"],

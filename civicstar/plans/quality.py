@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicstar.functions import columns as C
 from civicstar.operators import dimensions as D
+from civicstar.operators import staging as S
 from civicstar.operators.areas import fill_areas
 from civicstar.operators.dedupe import latest_version
 from civicstar.plans import star
@@ -55,11 +56,13 @@ def duplicate_case_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """NULL count of each of the 35 silver columns, in one pass over silver."""
-    silver = staged_silver(spark, sf_dir, "null-profile")
-    counts = silver.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in SILVER_COLUMNS],
+    """NULL count of each of the 35 silver columns, in one pass over the export that stores nothing."""
+    classified = ST.classify_rows(spark, table_path(sf_dir, "intake_rows"))
+    # Conditional counts, as a filter on the classification would evaluate every rule twice.
+    rows = classified.select(*S.silver_columns(ST.DEFAULT_LOAD_TIME), (F.col(ST.KIND) == S.KIND_SILVER).alias("_silver"))
+    counts = rows.agg(
+        F.count_if("_silver").alias("_rows"),
+        *[F.count_if(F.col("_silver") & F.col(c).isNull()).alias(c) for c in SILVER_COLUMNS],
     )
     stacked = ", ".join(f"'{c}', `{c}`" for c in SILVER_COLUMNS)
     return counts.selectExpr(

@@ -39,8 +39,8 @@ _PLAIN_TEXT = re.compile("[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ʯ‐-‧]*")
 # A block of texts ends when it holds so many distinct words or words in all.
 BLOCK_WORDS = 400_000
 BLOCK_LENGTH = 6_000_000
-# Documents for each group of words that is encoded together.
-DOCUMENTS_PER_GROUP = 1_000
+# Words are encoded in at least so many groups.
+FEWEST_GROUPS = 16
 
 _BLOCKS = "part string, key bigint, block bigint, lengths array<int>, places binary, body binary"
 
@@ -203,6 +203,15 @@ def _join_texts(id_type: pa.DataType):
     return join
 
 
+def word_groups(documents: int) -> int:
+    """Groups in which the distinct words of so many documents are encoded.
+
+    Distinct words grow about with the square root of a corpus (Heaps' law), and so do the groups:
+    a block then still has many words for each of them.
+    """
+    return max(FEWEST_GROUPS, int(documents**0.5 / 2))
+
+
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: the id and ``token_ids``, one row per input row.
 
@@ -212,7 +221,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     id_field = docs.schema[id_col]
     schema = StructType.fromDDL(_BLOCKS).add("ids", ArrayType(id_field.dataType))
     arrow_type = pa.int64() if id_field.dataType.typeName() in ("long", "integer") else pa.string()
-    groups = max(16, docs.count() // DOCUMENTS_PER_GROUP)
+    groups = word_groups(docs.count())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("block"))
     blocks = texts.mapInArrow(_split_texts(groups, arrow_type), schema)
     encoded = blocks.groupBy("part", "key").applyInArrow(_encode_words(ranks), schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm.shared import in_training_part, sample_by_hash
+from civicstar.llm.shared import HASH_BITS, hash_limit, in_training_part, sample_by_hash
 from civicstar.llm.wordtables import WordTable, characters, word_hashes
 from civicstar.sources.tables import table_path
 
@@ -27,6 +27,8 @@ LANGUAGE_DOCUMENTS = 50
 FEATURES = 1 << 16
 # Training sequences join stretches of several documents, so that transitions are learned from switches.
 SEQUENCES, SEQUENCE_WORDS, STRETCH = 2_000, 60, 15
+# A longer text gives the fit so many stretches, evenly spaced over all of it.
+TEXT_STRETCHES = 64
 STEPS, LEARNING_RATE, PENALTY = 40, 0.2, 1e-5
 UNDETERMINED = "und"
 # Words labelled at once by a task.
@@ -104,6 +106,15 @@ def has_letter(word: str) -> bool:
     return word.isalpha() or any(map(str.isalpha, word))
 
 
+def training_stretches(text: str) -> str:
+    """The words with letters that the fit draws from: all of a short text, stretches of a long one."""
+    words = [w for w in text.lower().split() if has_letter(w)]
+    if len(words) > TEXT_STRETCHES * STRETCH:
+        starts = [i * (len(words) - STRETCH) // (TEXT_STRETCHES - 1) for i in range(TEXT_STRETCHES)]
+        words = [w for start in starts for w in words[start : start + STRETCH]]
+    return " ".join(words)
+
+
 def fit(texts: list[str], languages: list[str], seed: int = 3) -> Model:
     """Fit the field on code-switched sequences made of stretches of the texts."""
     names = sorted(set(languages))
@@ -152,7 +163,10 @@ def label_words(words: list[str], model: Model) -> list[str]:
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Fit on documents that have a language and aren't held out: a bounded sample with all languages."""
+    """Fit on documents that have a language and aren't held out: a bounded sample with all languages.
+
+    Long texts are reduced on the executors, so what reaches the driver is bounded in words too.
+    """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & in_training_part(id_col))
     labelled = labelled.select(id_col, text_col, lang_col)
     sizes = {lang: size for lang, size in labelled.groupBy(lang_col).count().collect()}
@@ -160,11 +174,12 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rare = [lang for lang, size in sizes.items() if size * overall < LANGUAGE_DOCUMENTS]
     sample = sample_by_hash(labelled.where(~F.col(lang_col).isin(rare)), id_col, TRAINING_DOCUMENTS, "languages")
     if rare:
-        drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit("rare languages")), F.lit(1_000_000_000))
-        shares = [(lang, min(LANGUAGE_DOCUMENTS / sizes[lang], 1.0) * 1_000_000_000) for lang in rare]
-        shares = labelled.sparkSession.createDataFrame(shares, "rare_lang string, share double")
+        drawn = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("rare languages")), 64 - HASH_BITS)
+        shares = [(lang, hash_limit(sizes[lang], LANGUAGE_DOCUMENTS)) for lang in rare]
+        shares = labelled.sparkSession.createDataFrame(shares, "rare_lang string, share long")
         sample = sample.union(labelled.join(F.broadcast(shares), F.col(lang_col) == F.col("rare_lang")).where(drawn < F.col("share")).select(labelled.columns))
-    sample = sample.orderBy(id_col).toPandas()
+    reduced = F.udf(training_stretches, "string")
+    sample = sample.withColumn(text_col, reduced(text_col)).orderBy(id_col).toPandas()
     return fit(sample[text_col].tolist(), sample[lang_col].tolist())
 
 

@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstar.llm.shared import sample_by_hash, stored, words
+from civicstar.llm.shared import BROADCAST_IDS, broadcast_if_small, stored, words
 from civicstar.sources.tables import table_path
 
 BUCKETS = 1 << 17
-# The trusted distribution is fitted on at most about this many documents.
-TRUSTED_DOCUMENTS = 20_000
 # A bucket's ratio is drawn towards 1 as if this many more trusted n-grams had been seen in it.
 PRIOR = 4.0
 # Mean log-likelihood ratio from which a document is kept.
@@ -48,20 +46,15 @@ def _with_buckets(docs: DataFrame, hashes: str) -> DataFrame:
     )
 
 
-def trusted_sample(trusted: DataFrame, id_col: str = "doc_id", most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """About ``most`` of the trusted ids (all, if there are fewer), chosen by their hash."""
-    ids = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
-    return sample_by_hash(ids, "trusted_id", most, "trusted")
-
-
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The log-likelihood ratio of every bucket that occurs: ``bucket, ratio``.
 
-    The corpus distribution counts every document; the trusted one those of ``trusted_sample``.
+    The corpus distribution counts every document, the trusted one every trusted document. Ids in
+    ``trusted`` that are null, repeated or not in ``docs`` add nothing.
     """
-    sample = F.broadcast(trusted_sample(trusted, id_col))  # its size is bounded by a parameter
+    ids = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
     hashed = (
-        docs.join(sample, F.col(id_col) == F.col("trusted_id"), "left")
+        docs.join(broadcast_if_small(ids, BROADCAST_IDS), F.col(id_col) == F.col("trusted_id"), "left")
         .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), words(text_col).alias("words"))
         .select("trusted", _hashes("words").alias("hashes"))
     )

@@ -13,6 +13,8 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 
 # A table is broadcast only if it has been counted and holds no more rows than this.
 BROADCAST_ROWS = 100_000
+# The same for a table of nothing but ids (16 MB).
+BROADCAST_IDS = 1_000_000
 # Samples are drawn by hashes of so many bits, so that they hold rows of any table.
 HASH_BITS = 62
 

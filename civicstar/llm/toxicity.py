@@ -13,7 +13,7 @@ those as witnesses, fits the machine, and picks again with the scores it gives.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -50,6 +50,17 @@ def split_words(text: str | None) -> list[str]:
     return _SPACED_OUT.sub(lambda letters: letters[0].replace(" ", ""), (text or "").lower()).split()
 
 
+def training_words(text: str | None) -> str:
+    """The words that the fit can use, one a line: of equal ones as many as may be witnesses."""
+    seen: Counter[str] = Counter()
+    kept = []
+    for word in split_words(text):
+        seen[word] += 1
+        if seen[word] <= WITNESSES:
+            kept.append(word)
+    return "\n".join(kept)
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All three-letter subsequences within the span: their number, weight and word.
 
@@ -177,12 +188,16 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float) -> Model:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Fit on a bounded sample of the labelled documents that aren't held out."""
+    """Fit on a bounded sample of the labelled documents that aren't held out.
+
+    Only the words that the fit uses leave the executors, so a long text that repeats its words is short here.
+    """
     rows = labels.where(F.col(label_col).isNotNull() & in_training_part(id_col)).select(F.col(id_col).alias("labelled"), (F.col(label_col) == 1).cast("int").alias("toxic"))
     toxic, clean = (sample_by_hash(rows.where(F.col("toxic") == x), "labelled", TRAINING_DOCUMENTS, "toxicity") for x in (1, 0))
     sample = F.broadcast(toxic.union(clean))  # as many rows as the parameter allows
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, F.col("id") == F.col("labelled"))
-    found = texts.select("id", "text", "toxic").orderBy("id").toPandas()
+    reduced = F.udf(training_words, "string")
+    found = texts.select("id", reduced("text").alias("text"), "toxic").orderBy("id").toPandas()
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     return fit(found["text"].tolist(), found["toxic"].tolist(), share)
 

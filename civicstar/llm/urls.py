@@ -47,6 +47,16 @@ def host_word_rules(words: Sequence[str], verdict: str = "block") -> list[Rule]:
     return [Rule(None, rf"^([^/]*[^a-z0-9/])?{re.escape(w)}([^a-z0-9]|$)", tokens_of(w), verdict, 0) for w in words]
 
 
+def path_part_rules(parts: Sequence[str], verdict: str = "block") -> list[Rule]:
+    """Rules without a name for paths that hold a part between slashes."""
+    return [Rule(None, rf"(?i)^[^/]*/(.*/)?{re.escape(p)}(/|$)", tokens_of(p), verdict, 0) for p in parts]
+
+
+def ending_rules(endings: Sequence[str], verdict: str = "block") -> list[Rule]:
+    """Rules without a name for paths that end like a file of a kind."""
+    return [Rule(None, rf"(?i)^[^/]*/.*\.{re.escape(e)}$", tokens_of(e), verdict, 0) for e in endings]
+
+
 SITE_RULES = [
     prefix_rule("com/", "allow"),
     prefix_rule("example.com/en/", "block"),
@@ -54,8 +64,19 @@ SITE_RULES = [
     prefix_rule("net/es/", "block"),
     prefix_rule("net/fr/", "block"),
 ]
-# Words in host names of link farms, advertising and gambling sites.
-UNWANTED_HOST_WORDS = ["ads", "bets", "casino", "gambling", "pills", "porn", "spam", "viagra", "xxx"]
+# Words in the names of hosts whose pages are no text to learn from, by the kind of site.
+UNWANTED_HOST_WORDS = {
+    "gambling": ["bet", "bets", "betting", "bingo", "blackjack", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "roulette", "slots"],
+    "adult": ["adult", "camgirls", "erotic", "escort", "escorts", "hentai", "milf", "nude", "nudes", "porn", "porno", "sex", "xxx"],
+    "medicine by mail": ["cialis", "levitra", "pills", "tramadol", "viagra"],
+    "advertising": ["ads", "adserver", "adservice", "banners", "clicks", "popads", "tracker"],
+    "link farms": ["backlinks", "linkfarm", "parked", "seo", "spam"],
+    "copied goods": ["cracked", "keygen", "replica", "torrent", "torrents", "warez"],
+    "quick money": ["payday", "getrich"],
+}
+# Parts of paths that lead to forms and lists made by machines, and endings of files without text.
+UNWANTED_PATH_PARTS = ["addtocart", "captcha", "cart", "cgi-bin", "checkout", "login", "logout", "signin", "signup", "wp-admin", "wp-login.php"]
+UNWANTED_ENDINGS = ["apk", "avi", "css", "dmg", "exe", "gif", "gz", "ico", "iso", "jpeg", "jpg", "js", "mp3", "mp4", "png", "rar", "svg", "webp", "woff", "zip"]
 
 
 def host_of(url: Column) -> Column:
@@ -115,7 +136,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame, default: str
     )
 
 
+def standard_rules() -> list[Rule]:
+    """The site rules and, below them, the rules on unwanted hosts, paths and files."""
+    host_words = [word for words in UNWANTED_HOST_WORDS.values() for word in words]
+    return [*SITE_RULES, *host_word_rules(host_words), *path_part_rules(UNWANTED_PATH_PARTS), *ending_rules(UNWANTED_ENDINGS)]
+
+
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every url of the ``pages`` table by the site rules and unwanted host words."""
-    pages = spark.read.parquet(table_path(folder, "pages"))
-    return judge_urls(pages, [*SITE_RULES, *host_word_rules(UNWANTED_HOST_WORDS)])
+    """The verdict on every url of the ``pages`` table by the standard rules."""
+    return judge_urls(spark.read.parquet(table_path(folder, "pages")), standard_rules())

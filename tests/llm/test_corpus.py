@@ -71,8 +71,7 @@ def test_url_rules(spark):
         "": (None, "allow"),
     }
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate([*cases, None])], "page_id long, url string, host string")
-    rules = [*urls.SITE_RULES, *urls.host_word_rules(urls.UNWANTED_HOST_WORDS)]
-    rows = urls.judge_urls(pages, rules).collect()
+    rows = urls.judge_urls(pages, urls.standard_rules()).collect()
     assert len(rows) == len(cases) + 1
     for r in rows:
         assert (r.rule, r.verdict) == [*cases.values(), (None, "allow")][r.page_id]

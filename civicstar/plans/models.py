@@ -1,7 +1,7 @@
 """Predictive reports: which closed requests close overdue, and how many requests will come.
 
 Both are distributed Spark jobs. The classifier target-encodes the categorical members with
-grouped aggregates over the training rows and fits Spark ML's logistic regression (a
+one grouped aggregate over the training rows and fits Spark ML's logistic regression (a
 distributed gradient method); the forecast is a seasonal average computed with grouped
 aggregates and an equi-join on weekday.
 """
@@ -9,6 +9,7 @@ aggregates and an equi-join on weekday.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +52,29 @@ def _closed_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def target_encode(train: DataFrame, rows: DataFrame, column: str, prior: float) -> DataFrame:
-    """Add ``te_<column>``: the smoothed overdue rate of the column's value in ``train``."""
-    rates = train.groupBy(column).agg(
-        ((F.sum("label") + F.lit(prior * SMOOTHING)) / (F.count(F.lit(1)) + F.lit(SMOOTHING)))
-        .alias(f"te_{column}")
+def count_overdue(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Training rows and overdue ones for every value of every column, counted in one pass.
+
+    Returns ``feature`` (the column's name), ``value``, ``requests`` and ``overdue``. The counts are
+    written, so the joins that follow know their size and never count again.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])
+    counts = (
+        train.select("label", F.explode(values).alias("v"))
+        .groupBy("v.feature", "v.value")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("label").alias("overdue"))
     )
-    out = rows.join(rates, rows[column].eqNullSafe(rates[column]), "left").drop(rates[column])
+    path = new_run_dir(train.sparkSession, "overdue-counts")
+    counts.write.partitionBy("feature").parquet(path)
+    schema = "value STRING, requests BIGINT, overdue BIGINT, feature STRING"
+    return train.sparkSession.read.schema(schema).parquet(path)
+
+
+def target_encode(rows: DataFrame, counts: DataFrame, column: str, prior: float) -> DataFrame:
+    """Add ``te_<column>``: the smoothed overdue rate of the column's value in the training rows."""
+    rate = (F.col("overdue") + F.lit(prior * SMOOTHING)) / (F.col("requests") + F.lit(SMOOTHING))
+    rates = counts.where(F.col("feature") == column).select("value", rate.alias(f"te_{column}"))
+    out = rows.join(rates, rows[column].eqNullSafe(rates["value"]), "left").drop("value")
     return out.withColumn(f"te_{column}", F.coalesce(F.col(f"te_{column}"), F.lit(prior)))
 
 
@@ -71,10 +88,13 @@ def predict_late_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = _closed_requests(spark, sf_dir)
     held_out = F.col("request_id") % 5 == 0
     train = rows.filter(~held_out)
-    prior = float(train.agg(F.avg("label")).first()[0] or 0.0)
+    counts = count_overdue(train, ENCODED_COLUMNS)
+    # Every training row counts once for each column, so any of them gives the overall rate.
+    overall = counts.where(F.col("feature") == ENCODED_COLUMNS[0]).agg(F.sum("overdue") / F.sum("requests"))
+    prior = float(overall.first()[0] or 0.0)
     encoded = rows
     for c in ENCODED_COLUMNS:
-        encoded = target_encode(train, encoded, c, prior)
+        encoded = target_encode(encoded, counts, c, prior)
     features = [f"te_{c}" for c in ENCODED_COLUMNS] + [
         "sla_hours", "no_sla", "open_hour", "open_weekday", "open_month",
     ]

@@ -198,6 +198,20 @@ def test_predict_late_closure_held_out_auc(spark, sf_mid):
     assert _auc([(r.score, r.label) for r in scored]) >= 0.6
 
 
+def test_overdue_rates_of_members(spark):
+    rows = [("app", "a", 1), ("app", None, 0), ("phone", "a", 1), (None, "b", 0), (None, None, 1)]
+    train = spark.createDataFrame(rows, "source string, type string, label int")
+    counts = models.count_overdue(train, ["source", "type"])
+    found = {(r.feature, r.value): (r.requests, r.overdue) for r in counts.collect()}
+    assert found == {
+        ("source", "app"): (2, 1), ("source", "phone"): (1, 1), ("source", None): (2, 1),
+        ("type", "a"): (2, 2), ("type", "b"): (1, 0), ("type", None): (2, 1),
+    }
+    new = spark.createDataFrame([("app",), (None,), ("mail",)], "source string")
+    rates = {r.source: r.te_source for r in models.target_encode(new, counts, "source", 0.6).collect()}
+    assert rates == {"app": pytest.approx(13 / 22), None: pytest.approx(13 / 22), "mail": 0.6}
+
+
 def test_forecast_covers_every_type_and_day(spark, sf_mid):
     out = models.forecast_daily_requests(spark, sf_mid)
     rows = out.collect()

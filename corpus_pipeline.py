@@ -20,14 +20,23 @@ from civicstar.sources.tables import table_path
 ROW = "_row_in_stage"
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    """``docs`` with a digest of each row's id and text, for verdicts that depend on the text alone.
+
+    Only rows alike in both share one, so copies of a text under many ids don't meet in one task.
+    """
+    text = F.md5(F.coalesce("text", F.lit("")))
+    return docs.withColumn(ROW, F.unhex(F.md5(F.concat(text, F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))))
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row, written so that every use sees the same numbers."""
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
 
 
 def _kept(rows: DataFrame, verdicts: DataFrame, keep: str) -> DataFrame:
-    """The rows with a true ``keep`` in ``verdicts``, which has one row for each; without their number."""
-    return rows.join(verdicts.where(keep).select(ROW), ROW, "left_semi").drop(ROW)
+    """The rows with a true ``keep`` in ``verdicts``, without what tells them apart."""
+    return rows.join(verdicts.where(keep).select(ROW).distinct(), ROW, "left_semi").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,14 +44,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Every row gets its own verdict. A null or empty text fails the rules; an empty table stays empty.
     """
-    rows = _numbered(docs)
+    rows = _marked(docs)
     ratios = quality.ngram_ratios(rows, quality.trusted_documents(spark, folder))
     return _kept(rows, quality.rate_quality(rows, ratios, id_col=ROW), "kept")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are likely to be toxic, each row by its own text; null texts stay."""
-    rows = _numbered(docs)
+    rows = _marked(docs)
     model = toxicity.fit_toxicity(rows, spark.read.parquet(table_path(folder, "labels")))
     return _kept(rows, toxicity.score_toxicity(rows, model, id_col=ROW), f"score < {toxicity.TOXIC_FROM}")
 

@@ -178,7 +178,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         shares = [(lang, hash_limit(sizes[lang], LANGUAGE_DOCUMENTS)) for lang in rare]
         shares = labelled.sparkSession.createDataFrame(shares, "rare_lang string, share long")
         sample = sample.union(labelled.join(F.broadcast(shares), F.col(lang_col) == F.col("rare_lang")).where(drawn < F.col("share")).select(labelled.columns))
-    reduced = F.udf(training_stretches, "string")
+    reduced = F.udf(training_stretches, "string", useArrow=False)
     sample = sample.withColumn(text_col, reduced(text_col)).orderBy(id_col).toPandas()
     return fit(sample[text_col].tolist(), sample[lang_col].tolist())
 

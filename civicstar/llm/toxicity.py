@@ -196,7 +196,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     toxic, clean = (sample_by_hash(rows.where(F.col("toxic") == x), "labelled", TRAINING_DOCUMENTS, "toxicity") for x in (1, 0))
     sample = F.broadcast(toxic.union(clean))  # as many rows as the parameter allows
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, F.col("id") == F.col("labelled"))
-    reduced = F.udf(training_words, "string")
+    reduced = F.udf(training_words, "string", useArrow=False)
     found = texts.select("id", reduced("text").alias("text"), "toxic").orderBy("id").toPandas()
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     return fit(found["text"].tolist(), found["toxic"].tolist(), share)

@@ -41,7 +41,9 @@ def fitting_locations(members: DataFrame) -> DataFrame:
         .select("fitting", "complete_key", *[F.col(c).alias(f"_{c}") for c in shared])
     )
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in shared]
-    return known.where("lacks > 0").join(complete, same, "left").select(
+    # Spark knows only the size of the stored members, not that each is counted once for every set of details:
+    # without the hint it would gather all of that on the driver to broadcast it.
+    return known.where("lacks > 0").join(complete.hint("merge"), same, "left").select(
         "location_key", F.coalesce("fitting", F.lit(0)).cast("long").alias("fitting_members"), F.when(F.col("fitting") == 1, F.col("complete_key")).alias("complete_key")
     )
 

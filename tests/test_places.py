@@ -104,3 +104,9 @@ def test_fitting_locations_of_made_up_members(spark):
     ddl = "location_key long, street_name1 string, street_name2 string, neighborhood string, zipcode string, latitude decimal(10,7), longitude decimal(10,7)"
     assert {min(n, 2) for _, n, _ in expected} == {0, 1, 2}
     assert sorted(map(tuple, P.fitting_locations(spark.createDataFrame(rows, ddl)).collect())) == sorted(expected)
+
+
+def test_counted_locations_are_not_gathered_on_the_driver(spark, sf_mid):
+    fitting = P.fitting_locations(spark.read.parquet(os.path.join(sf_mid, "wh_location.parquet")))
+    plan = fitting._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

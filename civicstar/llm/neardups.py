@@ -11,10 +11,10 @@ random order. A pair is a link if its aligned shingles make up 80% of all.
 
 That leaves pairs of larger buckets, which fill up where many texts share a long passage. Their
 members are brought together again by their rarest shingles: two texts that are 80% alike share one
-of the rarest fifth. Again each is compared with its neighbours only, in several random orders, as long as
-they aren't in one class yet; then in further orders, until hardly any comparison finds a link. So the number of
-comparisons grows with the number of texts, not with the square of a group: large groups soon become
-one class, and texts left out of it meet other members of it every time.
+of the rarest fifth. Short bitmaps of all shingles then rule out most pairs for certain. What they
+leave between different classes is compared: first each text with the one that seems nearest, while
+that still joins classes, and at last every pair. So no link is lost, yet large groups of similar
+texts become one class long before all their pairs are compared.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SAMPLES = 12
 NEIGHBOURS = 2
-# Random orders in which members of buckets become neighbours before classes are joined again.
-ORDERS = 8
-# Rounds end when fewer than one comparison in so many finds a link.
-WORTHWHILE = 1_000
+# All pairs left are compared once fewer than one in so many of the nearest is a link.
+WORTHWHILE = 10
+# Bits that stand for the shingles of a text, and how many texts of a bucket one task holds against as many others.
+BITS = 2_048
+TILE = 2_000
 # Shingles are counted among so many at a time, and the counts of about so many are told apart.
 COUNTED_TOGETHER = 1_000_000
 COMMON_SHINGLES = 1_000_000
@@ -132,28 +133,27 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows of one bucket that follow each other closely in sorted order and differ in root."""
-    before = np.empty((0, 3), np.int64)
+    """Pairs of rows of one bucket that follow each other closely in sorted order."""
+    before = np.empty((0, 2), np.int64)
     for batch in batches:
-        rows = np.concatenate([before, np.column_stack([batch[c].to_numpy() for c in ("bucket", "id", "root")])])
+        rows = np.concatenate([before, np.column_stack([batch[c].to_numpy() for c in ("bucket", "id")])])
         pairs = [np.empty((0, 2), np.int64)]
         for gap in range(1, NEIGHBOURS + 1):
             one, two = rows[:-gap], rows[gap:]
-            pairs.append(np.column_stack([one[:, 1], two[:, 1]])[(one[:, 0] == two[:, 0]) & (one[:, 2] != two[:, 2])])
+            pairs.append(np.column_stack([one[:, 1], two[:, 1]])[one[:, 0] == two[:, 0]])
         before = rows[-NEIGHBOURS:]
         pairs = np.sort(np.concatenate(pairs), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def neighbouring_pairs(members: DataFrame, orders: range) -> DataFrame:
-    """Pairs of ids, ``a < b``, next to each other in a bucket; ``members`` has ``bucket, id, root``.
+def neighbouring_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of ids, ``a < b``, next to each other in a bucket; ``members`` has ``bucket, id``.
 
     Rows are sorted by bucket and a hash, so that a large bucket spreads over many tasks. The order
-    is the same in all buckets: copies that share many of them are compared once. This is done for
-    several ``orders``, each with another hash.
+    is the same in all buckets: copies that share many of them are compared once. These pairs only
+    come first; ``remaining_links`` finds the links among all others.
     """
-    rows = members.select("bucket", "id", "root", F.explode(F.array(*map(F.lit, orders))).alias("order"))
-    rows = rows.select(F.xxhash64("bucket", "order").alias("bucket"), "id", "root", F.xxhash64("id", "order").alias("place"))
+    rows = members.select("bucket", "id", F.xxhash64("id").alias("place"))
     rows = rows.repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place")
     return rows.mapInArrow(_neighbours, "a bigint, b bigint").where("a < b").distinct()
 
@@ -170,7 +170,7 @@ def first_pairs(shared: DataFrame) -> DataFrame:
     company = shared.groupBy("id").agg(F.sum("size").alias("company"))
     central = shared.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("centre"))
     stars = shared.join(central, "bucket").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-    return stars.union(neighbouring_pairs(shared.withColumn("root", F.col("id")), range(1))).where("a < b").distinct()
+    return stars.union(neighbouring_pairs(shared)).where("a < b").distinct()
 
 
 def _alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,8 +243,16 @@ def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.nd
     return shingles[order[: int((1 - SIMILARITY) * len(shingles) + 1e-6) + 1]]
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """For each of ``BITS`` hash values, whether an odd number of shingles has it.
+
+    Two bitmaps differ in no more bits than there are shingles in only one of both texts.
+    """
+    return np.packbits(np.bincount((mixed(shingles) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1 == 1).tobytes()
+
+
 def rare_shingles(texts: DataFrame) -> DataFrame:
-    """The rarest shingles of every text: ``bucket, id``."""
+    """``id, size, bits, rare`` of every text: its number of shingles, their bitmap and the rarest of them."""
     common = common_shingles(texts)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,11 +260,70 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 piece = batch.slice(start, 256)
-                found = [rarest(shingles, common) for shingles in _shingled(piece["text"], table)]
-                ids = np.repeat(piece["id"].to_numpy(), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["bucket", "id"])
+                found = [(len(x), bitmap(x), rarest(x, common).view(np.int64)) for x in _shingled(piece["text"], table)]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.binary(), pa.list_(pa.int64())))]
+                yield pa.RecordBatch.from_arrays([piece["id"], *columns], ["id", "size", "bits", "rare"])
+
+    return texts.select("id", "text").mapInArrow(find, "id bigint, size bigint, bits binary, rare array<bigint>")
+
+
+def _possible_pairs(tile: pa.Table, nearest: bool) -> np.ndarray:
+    """Pairs of ids of one tile that are in different classes and, by size and bitmap, may be alike."""
+    ids, roots, sizes, second = (tile[c].to_numpy() for c in ("id", "root", "size", "second"))
+    bits = np.frombuffer(b"".join(tile["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
+    one = np.flatnonzero(~second)
+    two = np.flatnonzero(second) if second.any() else one
+    found = [np.empty((0, 2), np.int64)]
+    step = max(1, 100_000 // max(len(two), 1))
+    for rows in (one[start : start + step] for start in range(0, len(one), step)):
+        apart = np.abs(sizes[rows, None] - sizes[two])
+        differ = np.zeros(apart.shape, np.int64)
+        for word in range(bits.shape[1]):
+            differ += np.bitwise_count(bits[rows, word, None] ^ bits[two, word])
+        # Of all shingles of two texts, at most a fifth may be in only one of them.
+        apart = np.maximum(apart, differ)
+        possible = (roots[rows, None] != roots[two]) & (apart * (1 + SIMILARITY) <= (1 - SIMILARITY) * (sizes[rows, None] + sizes[two]) + 1e-6)
+        if nearest:
+            a = np.flatnonzero(possible.any(axis=1))
+            b = np.where(possible[a], apart[a], np.iinfo(np.int64).max).argmin(axis=1) if len(a) else a
+        else:
+            a, b = np.nonzero(possible)
+        found.append(np.column_stack([ids[rows[a]], ids[two[b]]]))
+    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+
+
+def possible_pairs(members: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of ids, ``a < b``, in one bucket but different classes that may be alike.
+
+    All of them, or for each text only the ``nearest`` by its bitmap. Large buckets are cut into parts, and
+    each two parts are one tile, so that no task holds more than two parts at once.
+    """
+    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    rows = members.join(parts, "bucket").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tile = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
+    rows = rows.select(tile.alias("tile"), "id", "root", (F.col("part") > F.col("other")).alias("second"))
+    rows = rows.join(sketches.select("id", "size", "bits"), "id").repartition("tile").sortWithinPartitions("tile", "id")
 
-    return texts.select("id", "text").mapInArrow(find, "bucket bigint, id bigint")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(tile: pa.Table) -> pa.RecordBatch:
+            found = _possible_pairs(tile, nearest)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+        open_tile: list[pa.RecordBatch] = []
+        for batch in batches:
+            tiles = batch["tile"].to_numpy()
+            starts = [0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1).tolist(), len(tiles)]
+            for start, end in zip(starts[:-1], starts[1:]):
+                if end > start:
+                    if open_tile and open_tile[0]["tile"][0].as_py() != tiles[start]:
+                        yield pairs(pa.Table.from_batches(open_tile))
+                        open_tile = []
+                    open_tile.append(batch.slice(start, end - start))
+        if open_tile:
+            yield pairs(pa.Table.from_batches(open_tile))
+
+    return rows.mapInArrow(find, "a bigint, b bigint").where("a < b").distinct()
 
 
 def _between_classes(rare: DataFrame, classes: DataFrame) -> DataFrame:
@@ -277,23 +344,25 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def remaining_links(texts: DataFrame, classes: DataFrame, compared: DataFrame) -> DataFrame | None:
-    """Links between texts of different classes that share rare shingles; None if there are none.
+    """Links that join all texts that are alike but still in different classes; None if there are none.
 
     ``texts`` has ``id, text``, ``classes`` the ``root`` of each id, ``compared`` the pairs to skip.
     """
-    members, found, order = stored(rare_shingles(texts), "rare-shingles"), None, 1
+    sketches = stored(rare_shingles(texts), "rare-shingles")
+    members, found, nearest = sketches.select("id", F.explode("rare").alias("bucket")), None, True
     while True:
         members = stored(_between_classes(members, classes), "between-classes")
-        pairs = stored(neighbouring_pairs(members, range(order, order + ORDERS)).join(compared, ["a", "b"], "left_anti"), "neighbours")
-        links = stored(_similar(texts, pairs), "similar-neighbours")
+        pairs = stored(possible_pairs(members, sketches, nearest).join(compared, ["a", "b"], "left_anti"), "possible-pairs")
+        links = stored(_similar(texts, pairs), "similar-pairs")
         linked = links.count()
         if linked:
             found = links if found is None else found.union(links)
-        if linked * WORTHWHILE <= pairs.count():
+        if not nearest:
             return found
+        nearest = linked * WORTHWHILE > pairs.count()
         compared = compared.union(pairs)
-        order += ORDERS
-        classes = stored(_merged(classes, links), "classes")
+        if linked:
+            classes = stored(_merged(classes, links), "classes")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators on small rows made up for the tests, against plain restatements."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -139,6 +140,39 @@ def test_edited_copies_of_a_missing_source_meet(spark):
     assert max(r["count"] for r in got) > 0.95 * len(rows)
 
 
+def test_no_link_between_edited_copies_is_lost(spark):
+    """Copies made up for the test, of which only few pairs are just alike enough: classes equal those of all pairs."""
+    draw = random.Random(8)
+    source = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    texts = []
+    for _ in range(300):
+        copy = list(source)
+        for place in draw.sample(range(200), 3):
+            copy[place] = f"x{draw.randrange(10**6)}"
+        texts.append(copy)
+    shingles = [neardups.labelled_shingles(neardups.word_hashes(words)) for words in texts]
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if root[a] != root[b] and neardups.aligned_similarity(shingles[a], shingles[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 1 < len(set(root)) < len(texts)
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(root))
+
+
+def test_tiles_hold_every_pair_once_apart(spark, monkeypatch):
+    monkeypatch.setattr(neardups, "TILE", 7)
+    members = spark.createDataFrame([(b, i, i // 2) for b in (1, 2) for i in range(40)], "bucket long, id long, root long")
+    alike = neardups.bitmap(np.arange(1, 50, dtype=np.uint64))
+    sketches = spark.createDataFrame([(i, 49, alike) for i in range(40)], "id long, size long, bits binary")
+    got = sorted(map(tuple, neardups.possible_pairs(members, sketches, False).collect()))
+    assert got == [(a, b) for a, b in itertools.combinations(range(40), 2) if a // 2 != b // 2]
+    nearest = neardups.possible_pairs(members, sketches, True).collect()
+    assert {i for pair in nearest for i in pair} == set(range(40)) and len(nearest) < len(got)
+
+
 def test_alignment_minds_order():
     a, b = (neardups.labelled_shingles(np.arange(s, s + 500, dtype=np.uint64)) for s in (1, 1000))
     assert neardups.aligned_similarity(np.concatenate([a, b]), np.concatenate([a, b])) == 1

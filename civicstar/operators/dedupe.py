@@ -19,16 +19,14 @@ from civicstar.schemas import SILVER_COLUMNS
 
 _PICK = "_pick"
 
+# So many case ids take about 100 MB of each executor's memory.
+BROADCAST_CASES = 1_000_000
+
 
 def asc_nulls_last_key(c: Column) -> Column:
     return F.struct(c.isNull().alias("n"), c.alias("v"))
 
 
-def desc_nulls_last_key(c: Column) -> Column:
-    """Sort key for descending order with NULL last, for dates and integers."""
-    return F.struct(c.isNull().alias("n"), (-c).alias("v"))
-
-
 def pick_first(df: DataFrame, by: list[str], keys: list[Column], columns: list[str]) -> DataFrame:
     """For each group of ``by``, the row whose ``keys`` struct is smallest; returns ``columns``."""
     payload = F.struct(*[F.col(c) for c in columns])
@@ -41,19 +39,17 @@ def version_rank(columns=SILVER_COLUMNS) -> Column:
     """A struct that is smallest for the version of a case to prefer: latest closed date, then
     latest closed time, NULL last; then ascending order of the other columns, NULL last.
 
-    It holds the whole row, so that picking the smallest carries every value once.
+    It holds the whole row, so that picking the smallest carries every value once. Each value
+    follows a flag that tells whether it is NULL; structs within the struct would double its size.
     """
-    keys = {
-        "closed_date": desc_nulls_last_key(F.unix_date("closed_date")),
-        "closed_time": desc_nulls_last_key(F.col("closed_time")),
-    }
-    keys |= {c: asc_nulls_last_key(F.col(c)) for c in columns if c not in keys and c != "case_enquiry_id"}
-    return F.struct(*[key.alias(c) for c, key in keys.items()])
+    values = {"closed_date": -F.unix_date("closed_date"), "closed_time": -F.col("closed_time")}
+    values |= {c: F.col(c) for c in columns if c not in values and c != "case_enquiry_id"}
+    return F.struct(*[part for c, value in values.items() for part in (F.isnull(c).alias(f"no_{c}"), value.alias(c))])
 
 
 def ranked_columns(rank: str, columns=SILVER_COLUMNS) -> list[Column]:
     """The columns of the row that a ``version_rank`` was made from; the case id stands beside it."""
-    values = {c: F.col(f"{rank}.{c}.v") for c in columns if c != "case_enquiry_id"}
+    values = {c: F.col(f"{rank}.{c}") for c in columns if c != "case_enquiry_id"}
     values |= {
         "case_enquiry_id": F.col("case_enquiry_id"),
         "closed_date": F.date_from_unix_date(-values["closed_date"]),
@@ -62,20 +58,28 @@ def ranked_columns(rank: str, columns=SILVER_COLUMNS) -> list[Column]:
     return [values[c].alias(c) for c in columns]
 
 
-def latest_version(silver: DataFrame) -> DataFrame:
+def latest_version(silver: DataFrame, columns=SILVER_COLUMNS) -> DataFrame:
     """One silver row per case id (verbatim): latest closed date, then latest closed time,
     NULL last; remaining ties go to the first row in ascending order of the other silver
-    columns, NULL last. Rows equal in every column count once."""
-    best = silver.groupBy("case_enquiry_id").agg(F.min(version_rank()).alias(_PICK))
-    return best.select(*ranked_columns(_PICK))
+    columns, NULL last. Rows equal in every column count once. Only ``columns`` are compared
+    and returned."""
+    best = silver.groupBy("case_enquiry_id").agg(F.min(version_rank(columns)).alias(_PICK))
+    return best.select(*ranked_columns(_PICK, columns))
+
+
+def sent_if_few(cases: DataFrame) -> DataFrame:
+    """``cases`` (ids and little else), marked for a broadcast join if there are at most ``BROADCAST_CASES``."""
+    return F.broadcast(cases) if cases.count() <= BROADCAST_CASES else cases
 
 
 def unseen_cases(rows: DataFrame, batch: DataFrame, seen: DataFrame) -> DataFrame:
     """``rows`` whose case id is not in ``seen``; all of them stem from ``batch``.
 
     ``seen`` grows with history, so it is first reduced to the batch's own ids. While those are
-    few, Spark sends them to the stored ids instead of shuffling the whole history.
+    few, Spark sends them to the stored ids instead of shuffling the whole history. The ids that
+    both have are counted: up to ``BROADCAST_CASES`` of them go to the rows, which then stay where
+    they are.
     """
     key = "case_enquiry_id"
-    met = seen.select(key).join(batch.select(key).distinct(), key, "left_semi")
-    return rows.join(met, key, "left_anti")
+    met = seen.select(key).join(batch.select(key).distinct(), key, "left_semi").distinct()
+    return rows.join(sent_if_few(met), key, "left_anti")

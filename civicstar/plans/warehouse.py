@@ -163,10 +163,11 @@ def load_facts(
     new = silver
     if wh.exists(spark, FACT):
         new = unseen_cases(silver, silver, read_table(spark, wh, FACT))
-    numbered = FX.number_facts(new.select(*schemas.SILVER_COLUMNS), start)
+    numbered = FX.number_facts(new.select(*schemas.STATE_COLUMNS), start)
     try:
         rows = FX.resolve_facts(numbered.frame, dimensions, location_params, keep=("request_id",))
-        wh.append(FX.fact_projection(rows), FACT)
+        with ST.compiled_in_parts(spark):
+            wh.append(FX.fact_projection(rows), FACT)
     finally:
         numbered.release()
     return read_table(spark, wh, FACT).filter(F.col("request_id") > F.lit(start))

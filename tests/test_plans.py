@@ -4,6 +4,9 @@ import os
 
 import pytest
 
+from civicstar.operators import dimensions as D
+from civicstar.operators import facts as FX
+from civicstar.operators.dedupe import unseen_cases, version_rank
 from civicstar.plans import models, quality, reports, staging as ST
 from civicstar.sources.tables import new_run_dir
 
@@ -81,3 +84,39 @@ def test_per_case_work_combines_before_the_shuffle(spark, sf_small, job):
 def test_model_plan_has_no_python(spark, sf_small):
     plan = _plan(models.predict_late_closure(spark, sf_small))
     assert "EvalPython" not in plan and "InPandas" not in plan
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark takes no table for small by itself, as with tables of many million rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _silver(spark, folder):
+    return ST.stage_rows(spark, os.path.join(folder, "intake_rows.parquet"), new_run_dir(spark, "plan-silver"))
+
+
+def test_dimension_candidates_are_hashed_not_sorted(spark, sf_small):
+    silver = _silver(spark, sf_small)
+    for spec in D.MEMBER_DIMENSIONS:
+        assert "SortAggregate" not in _plan(D.candidates(spec, silver)), spec.name
+
+
+def test_few_stored_cases_are_sent_to_the_new_rows(spark, sf_small, no_small_tables):
+    silver = _silver(spark, sf_small)
+    plan = _plan(unseen_cases(silver, silver, silver.limit(5)))
+    assert "LeftAnti" in next(line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
+def test_small_dimensions_are_sent_to_the_facts(spark, sf_small, no_small_tables):
+    silver = _silver(spark, sf_small)
+    dimensions = {spec.name: spec.unknown_member(spark) for spec in D.MEMBER_DIMENSIONS}
+    plan = _plan(FX.resolve_facts(silver, dimensions))
+    assert plan.count("BroadcastHashJoin") == len(D.MEMBER_DIMENSIONS) and "SortMergeJoin" not in plan
+
+
+def test_ranks_of_versions_hold_no_structs(spark, sf_small):
+    rank = _silver(spark, sf_small).select(version_rank().alias("rank")).schema["rank"].dataType
+    assert not [field.name for field in rank if field.dataType.typeName() == "struct"]

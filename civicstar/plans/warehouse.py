@@ -399,12 +399,11 @@ def refresh_fact_from_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = stored_warehouse(spark, sf_dir, "refresh")
     silver = ST.stage_rows(spark, table_path(sf_dir, "intake_rows"), join_path(wh.root, "staging"))
     dims = load_dimensions(spark, wh, silver)
-    latest = latest_version(silver)
-    numbered = FX.number_rows_by_case(latest)
+    # Facts are numbered once they are complete, as they are much narrower than silver.
+    numbered = FX.number_rows_by_case(FX.resolve_facts(latest_version(silver, schemas.STATE_COLUMNS), dims))
     target = Warehouse(join_path(wh.root, "refreshed"))
     try:
-        rows = FX.resolve_facts(numbered.frame, dims, keep=("request_id",))
-        target.replace(FX.fact_projection(rows), FACT)
+        target.replace(FX.fact_projection(numbered.frame), FACT)
     finally:
         numbered.release()
     return read_table(spark, target, FACT)

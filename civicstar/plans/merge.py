@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from civicstar.functions import columns as C
 from civicstar.operators import facts as FX
-from civicstar.operators.dedupe import latest_version, unseen_cases
+from civicstar.operators.dedupe import latest_version, sent_if_few, unseen_cases
 from civicstar.plans import staging as ST
 from civicstar.plans import warehouse as W
-from civicstar.schemas import SILVER_COLUMNS
+from civicstar.schemas import STATE_COLUMNS
 from civicstar.sources.tables import PART, SNAPSHOT, Warehouse, join_path, new_run_dir, table_path
 
 
 def closed_since(latest: DataFrame, fact: DataFrame) -> DataFrame:
-    """Versions that closed later than the stored fact of their case, with its ``request_id``."""
-    closed = latest.withColumn("_closed", C.combine_datetime("closed_date", "closed_time")).where("closed_date IS NOT NULL")
+    """Versions that closed later than the stored fact of their case, with its ``request_id``.
+
+    Only ids and times are compared with the stored facts; whole versions are read for those that differ.
+    """
+    closed = latest.where("closed_date IS NOT NULL").select("case_enquiry_id", C.combine_datetime("closed_date", "closed_time").alias("_closed"))
     stored = fact.select("case_enquiry_id", "request_id", "close_date")
     later = closed.join(stored, "case_enquiry_id").where("close_date IS NULL OR _closed > close_date")
-    return later.select("request_id", *SILVER_COLUMNS)
+    found = latest.join(sent_if_few(later.select("case_enquiry_id", "request_id")), "case_enquiry_id")
+    return found.select("request_id", *STATE_COLUMNS)
 
 
 def replace_facts(spark: SparkSession, wh: Warehouse, changes: str) -> None:
@@ -54,14 +58,15 @@ def merge_facts(spark: SparkSession, wh: Warehouse, silver: DataFrame, dimension
     see the old table until all is written; merging the same input again changes nothing.
     """
     path = join_path(new_run_dir(spark, "latest-versions"), "silver")
-    latest_version(silver).write.parquet(path)
-    latest = spark.read.schema(silver.select(*SILVER_COLUMNS).schema).parquet(path)
+    latest_version(silver, STATE_COLUMNS).write.parquet(path)
+    latest = spark.read.schema(silver.select(*STATE_COLUMNS).schema).parquet(path)
     fact = W.read_table(spark, wh, W.FACT)
-    numbered = FX.number_rows_by_case(unseen_cases(latest, latest, fact), W.largest_request_id(spark, wh))
+    closed = FX.resolve_facts(closed_since(latest, fact), dimensions, keep=("request_id",))
+    # New facts are numbered once they are complete, as they are much narrower than silver.
+    new = FX.resolve_facts(unseen_cases(latest, latest, fact), dimensions)
+    numbered = FX.number_rows_by_case(new, W.largest_request_id(spark, wh))
     try:
-        versions = closed_since(latest, fact).unionByName(numbered.frame)
-        merged = FX.fact_projection(FX.resolve_facts(versions, dimensions, keep=("request_id",)))
-        changes = wh.write_part(merged, W.FACT)
+        changes = wh.write_part(FX.fact_projection(closed).unionByName(FX.fact_projection(numbered.frame)), W.FACT)
     finally:
         numbered.release()
     replace_facts(spark, wh, changes)

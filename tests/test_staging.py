@@ -184,3 +184,15 @@ def test_csv_files_flag_field_count_with_pruning_enabled(spark, tmp_path):
         assert spark.conf.get("spark.sql.csv.parser.columnPruning.enabled") == "true"
     finally:
         spark.conf.unset("spark.sql.csv.parser.columnPruning.enabled")
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    line = "101,2020-01-01 10:00:00" + "," * 28
+    for i in range(200):
+        (tmp_path / f"landing_file=f{i}").mkdir()
+        (tmp_path / f"landing_file=f{i}" / "part.csv").write_text(line + "\n")
+    out = new_run_dir(spark, "t-small-files")
+    silver = ST.stage_csv_files(spark, str(tmp_path), out, multi_line=True).silver()
+    assert silver.count() == 200
+    # Each task writes one file.
+    assert len(silver.inputFiles()) <= spark.sparkContext.defaultParallelism

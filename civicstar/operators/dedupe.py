@@ -23,16 +23,14 @@ _PICK = "_pick"
 BROADCAST_CASES = 1_000_000
 
 
-def asc_nulls_last_key(c: Column) -> Column:
-    return F.struct(c.isNull().alias("n"), c.alias("v"))
+def pick_first(df: DataFrame, by: str, columns: list[str]) -> DataFrame:
+    """For each value of ``by``, the row that comes first in ascending order of ``columns``, NULL last.
 
-
-def pick_first(df: DataFrame, by: list[str], keys: list[Column], columns: list[str]) -> DataFrame:
-    """For each group of ``by``, the row whose ``keys`` struct is smallest; returns ``columns``."""
-    payload = F.struct(*[F.col(c) for c in columns])
-    pick = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)], payload.alias("row"))
-    agg = df.groupBy(*by).agg(F.min(pick).alias(_PICK))
-    return agg.select(*[F.col(f"{_PICK}.row.{c}").alias(c) for c in columns])
+    Returns ``by`` and ``columns``. The compared values are also the result, so each is shuffled once.
+    """
+    parts = [part for c in columns for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))]
+    first = df.groupBy(by).agg(F.min(F.struct(*parts)).alias(_PICK))
+    return first.select(by, *[F.col(f"{_PICK}.{c}").alias(c) for c in columns])
 
 
 def version_rank(columns=SILVER_COLUMNS) -> Column:

@@ -123,3 +123,11 @@ def test_replayed_batch_writes_nothing_twice(spark, sf_small, intake):
     counts = {t: W.read_table(spark, wh, t).count() for t in W.ALL_TABLES}
     R.load_request_batch(spark, wh, batch, 0, ST.DEFAULT_LOAD_TIME)
     assert {t: W.read_table(spark, wh, t).count() for t in W.ALL_TABLES} == counts
+
+
+def test_pick_first_takes_nulls_last_and_shuffles_values_once(spark):
+    from civicstar.operators.dedupe import pick_first
+
+    rows = [("a", None, "x"), ("a", 2, None), ("a", 2, "z"), ("b", None, None)]
+    first = pick_first(spark.createDataFrame(rows, "id string, n int, t string"), "id", ["n", "t"])
+    assert sorted(map(tuple, first.collect())) == [("a", 2, "z"), ("b", None, None)]

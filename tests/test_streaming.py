@@ -125,6 +125,21 @@ def test_replayed_batch_writes_nothing_twice(spark, sf_small, intake):
     assert {t: W.read_table(spark, wh, t).count() for t in W.ALL_TABLES} == counts
 
 
+def test_first_file_rows_leaves_rows_in_place(spark):
+    day = [dt.datetime(2020, 1, d) for d in (1, 2)]
+    rows = [("a", "f1", day[0], 1), ("a", "f1", day[0], 2), ("a", "f2", day[1], 3), ("b", "f2", day[1], 4)]
+    silver = spark.createDataFrame(rows, "case_enquiry_id string, landing_file string, landed_at timestamp_ntz, n int")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        first = R.first_file_rows(silver)
+        assert sorted(r.n for r in first.collect()) == [1, 2, 4]
+        assert "SortMergeJoin" not in first._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, previous)
+
+
 def test_pick_first_takes_nulls_last_and_shuffles_values_once(spark):
     from civicstar.operators.dedupe import pick_first
 

@@ -301,3 +301,13 @@ def test_fact_load_matches_brute_force(spark, sf_mid):
     got = {tuple(_py(v) for v in r) for r in result.new_facts.collect()}
     assert len(got) == len(new)
     assert got == want
+
+
+def test_same_table_compares_only_what_loads_added(spark, tmp_path):
+    # There is no such snapshot, so reading it would fail.
+    seeds = {"dim_source": (str(tmp_path / "snapshot"),)}
+    one, same, other = [W.Warehouse(str(tmp_path / name), seeds) for name in ("one", "same", "other")]
+    for wh, rows in ((one, [(1, "A"), (2, "B"), (2, "B")]), (same, [(2, "B"), (1, "A"), (2, "B")]), (other, [(1, "A"), (1, "A"), (2, "B")])):
+        wh.append(spark.createDataFrame(rows, W.TABLE_DDL["dim_source"]), "dim_source")
+    assert W.same_table(spark, one, same, "dim_source")
+    assert not W.same_table(spark, one, other, "dim_source")

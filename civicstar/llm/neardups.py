@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstar.llm.components import connected_components
-from civicstar.llm.shared import BROADCAST_IDS, broadcast_if_small, stored
+from civicstar.llm.shared import BROADCAST_IDS, BROADCAST_ROWS, broadcast_if_small, stored
 from civicstar.llm.wordtables import WordTable, mixed, word_hashes
 from civicstar.sources.tables import table_path
 
@@ -41,6 +41,7 @@ WORTHWHILE = 10
 # Bits that stand for the shingles of a text, and how many texts of a bucket one task holds against as many others.
 BITS = 2_048
 TILE = 2_000
+WORDS_AT_ONCE = 4
 # Shingles are counted among so many at a time, and the counts of about so many are told apart.
 COUNTED_TOGETHER = 1_000_000
 COMMON_SHINGLES = 1_000_000
@@ -147,7 +148,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def neighbouring_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of ids, ``a < b``, next to each other in a bucket; ``members`` has ``bucket, id``.
+    """Pairs of ids, ``a < b``, next to each other in a bucket, some repeated; ``members`` has ``bucket, id``.
 
     Rows are sorted by bucket and a hash, so that a large bucket spreads over many tasks. The order
     is the same in all buckets: copies that share many of them are compared once. These pairs only
@@ -155,7 +156,7 @@ def neighbouring_pairs(members: DataFrame) -> DataFrame:
     """
     rows = members.select("bucket", "id", F.xxhash64("id").alias("place"))
     rows = rows.repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place")
-    return rows.mapInArrow(_neighbours, "a bigint, b bigint").where("a < b").distinct()
+    return rows.mapInArrow(_neighbours, "a bigint, b bigint").where("a < b")
 
 
 def shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -184,7 +185,9 @@ def _alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts are alike."""
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    if paired.count() > BROADCAST_ROWS:
+        paired = stored(paired.distinct(), "paired")
     wanted = texts.join(broadcast_if_small(paired, BROADCAST_IDS), "id", "left_semi")
     compared = (
         pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -267,40 +270,52 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("id", "text").mapInArrow(find, "id bigint, size bigint, bits binary, rare array<bigint>")
 
 
+def _nearest(pairs: np.ndarray) -> np.ndarray:
+    """Of pairs with their distance, the nearest one of each text on either side."""
+    chosen = np.zeros(len(pairs), bool)
+    for side in (0, 1):
+        order = np.lexsort([pairs[:, 1 - side], pairs[:, 2], pairs[:, side]])
+        chosen[order[np.diff(pairs[order, side], prepend=-1) > 0]] = True
+    return pairs[chosen]
+
+
 def _possible_pairs(tile: pa.Table, nearest: bool) -> np.ndarray:
     """Pairs of ids of one tile that are in different classes and, by size and bitmap, may be alike."""
     ids, roots, sizes, second = (tile[c].to_numpy() for c in ("id", "root", "size", "second"))
     bits = np.frombuffer(b"".join(tile["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
     one = np.flatnonzero(~second)
     two = np.flatnonzero(second) if second.any() else one
-    found = [np.empty((0, 2), np.int64)]
+    found = [np.empty((0, 3), np.int64)]
     step = max(1, 100_000 // max(len(two), 1))
     for rows in (one[start : start + step] for start in range(0, len(one), step)):
-        apart = np.abs(sizes[rows, None] - sizes[two])
-        differ = np.zeros(apart.shape, np.int64)
-        for word in range(bits.shape[1]):
-            differ += np.bitwise_count(bits[rows, word, None] ^ bits[two, word])
         # Of all shingles of two texts, at most a fifth may be in only one of them.
-        apart = np.maximum(apart, differ)
-        possible = (roots[rows, None] != roots[two]) & (apart * (1 + SIMILARITY) <= (1 - SIMILARITY) * (sizes[rows, None] + sizes[two]) + 1e-6)
-        if nearest:
-            a = np.flatnonzero(possible.any(axis=1))
-            b = np.where(possible[a], apart[a], np.iinfo(np.int64).max).argmin(axis=1) if len(a) else a
-        else:
-            a, b = np.nonzero(possible)
-        found.append(np.column_stack([ids[rows[a]], ids[two[b]]]))
-    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        most = ((1 - SIMILARITY) * (sizes[rows, None] + sizes[two]) + 1e-6) / (1 + SIMILARITY)
+        apart = np.abs(sizes[rows, None] - sizes[two])
+        a, b = np.nonzero((roots[rows, None] != roots[two]) & (apart <= most))
+        most, apart, differ = most[a, b], apart[a, b], np.zeros(len(a), np.int64)
+        # Most pairs differ too much in the first words of their bitmaps already.
+        for word in range(0, bits.shape[1], WORDS_AT_ONCE):
+            words = slice(word, word + WORDS_AT_ONCE)
+            differ += np.bitwise_count(bits[rows[a], words] ^ bits[two[b], words]).sum(axis=1, dtype=np.int64)
+            left = differ <= most
+            a, b, most, apart, differ = a[left], b[left], most[left], apart[left], differ[left]
+        pairs = np.column_stack([rows[a], two[b], np.maximum(apart, differ)])
+        found.append(_nearest(pairs) if nearest else pairs)
+    pairs = np.concatenate(found)
+    return np.unique(np.sort(ids[(_nearest(pairs) if nearest else pairs)[:, :2]], axis=1), axis=0)
 
 
 def possible_pairs(members: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of ids, ``a < b``, in one bucket but different classes that may be alike.
 
-    All of them, or for each text only the ``nearest`` by its bitmap. Large buckets are cut into parts, and
+    All of them, or for each text only the ``nearest`` by its bitmap, so that each text of a possible
+    pair is in one. Large buckets are cut into parts, and
     each two parts are one tile, so that no task holds more than two parts at once.
     """
-    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    rows = members.join(parts, "bucket").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # Few buckets are cut, so these go to the members, and no task gets a large bucket whole.
+    cut = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("parts")).where("parts > 1")
+    rows = members.join(F.broadcast(cut), "bucket", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
     rows = rows.select(tile.alias("tile"), "id", "root", (F.col("part") > F.col("other")).alias("second"))
     rows = rows.join(sketches.select("id", "size", "bits"), "id").repartition("tile").sortWithinPartitions("tile", "id")
@@ -328,19 +343,23 @@ def possible_pairs(members: DataFrame, sketches: DataFrame, nearest: bool) -> Da
 
 def _between_classes(rare: DataFrame, classes: DataFrame) -> DataFrame:
     """The members, with their ``root``, of buckets that hold more than one class."""
-    members = rare.select("bucket", "id").join(classes, "id")
+    members = rare.select("bucket", "id").join(broadcast_if_small(classes), "id")
     mixed_buckets = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
     return members.join(mixed_buckets, "bucket", "left_semi")
 
 
-def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Classes (``id, root``) after links between their members."""
-    ends = links
+def _merged_roots(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """For the ``root`` of each class that links join to others, the root of all of them: ``merged``."""
+    ends, classes = links, broadcast_if_small(classes)
     for end in ("a", "b"):
         ends = ends.join(classes.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}")), end)
     merged = connected_components(ends.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-    merged = merged.select(F.col("id").alias("root"), F.col("root").alias("merged"))
-    return classes.join(merged, "root", "left").select("id", F.coalesce("merged", "root").alias("root"))
+    return broadcast_if_small(merged.select(F.col("id").alias("root"), F.col("root").alias("merged")))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes (``id, root``) after links between their members."""
+    return classes.join(_merged_roots(classes, links), "root", "left").select("id", F.coalesce("merged", "root").alias("root"))
 
 
 def remaining_links(texts: DataFrame, classes: DataFrame, compared: DataFrame) -> DataFrame | None:
@@ -352,7 +371,9 @@ def remaining_links(texts: DataFrame, classes: DataFrame, compared: DataFrame) -
     members, found, nearest = sketches.select("id", F.explode("rare").alias("bucket")), None, True
     while True:
         members = stored(_between_classes(members, classes), "between-classes")
-        pairs = stored(possible_pairs(members, sketches, nearest).join(compared, ["a", "b"], "left_anti"), "possible-pairs")
+        known = broadcast_if_small(compared.withColumn("known", F.lit(True)))
+        possible = stored(possible_pairs(members, sketches, nearest).join(known, ["a", "b"], "left"), "possible-pairs")
+        pairs = possible.where("known is null").select("a", "b")
         links = stored(_similar(texts, pairs), "similar-pairs")
         linked = links.count()
         if linked:
@@ -361,6 +382,9 @@ def remaining_links(texts: DataFrame, classes: DataFrame, compared: DataFrame) -
             return found
         nearest = linked * WORTHWHILE > pairs.count()
         compared = compared.union(pairs)
+        # Classes only grow, so a text without a possible pair now never gets one.
+        paired = possible.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        members = members.select("bucket", "id").join(broadcast_if_small(paired), "id", "left_semi")
         if linked:
             classes = stored(_merged(classes, links), "classes")
 
@@ -387,11 +411,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = stored(crowded, "crowded")
     crowded_texts = stored(texts.join(broadcast_if_small(crowded.select("id"), BROADCAST_IDS), "id", "left_semi"), "crowded-texts")
     found = remaining_links(crowded_texts, crowded, pairs)
+    classes = first.select("digest", "first").join(roots, F.col("first") == F.col("id"), "left").select("digest", F.coalesce("root", "first").alias("root"))
     if found is not None:
-        roots = connected_components(links.union(found))
-    classes = first.select("digest", "first").join(roots, F.col("first") == F.col("id"), "left").select("digest", F.coalesce("root", "first").alias("class_id"))
+        classes = classes.join(_merged_roots(crowded, found), "root", "left").select("digest", F.coalesce("merged", "root").alias("root"))
     return sketched.select("id", "digest").join(classes, "digest").select(
-        F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.col("class_id")).alias("class_id")
+        F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.col("root")).alias("class_id")
     )
 
 

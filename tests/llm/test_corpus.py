@@ -173,6 +173,25 @@ def test_tiles_hold_every_pair_once_apart(spark, monkeypatch):
     assert {i for pair in nearest for i in pair} == set(range(40)) and len(nearest) < len(got)
 
 
+def test_later_passes_skip_texts_without_a_possible_pair(spark, monkeypatch):
+    source, template, rows = prose(1, 200).split(), prose(0, 170), []
+    for i in range(20):  # made-up copies with one edit each, and texts that only share a long passage
+        rows.append((i, " ".join([*source[: 9 * i], "changed", *source[9 * i + 1 :]])))
+        rows.append((i + 20, f"{template} {prose(i + 2, 34)}"))
+    find, passes = neardups.possible_pairs, []
+
+    def recorded(members, sketches, nearest):
+        passes.append({r.id for r in members.select("id").distinct().collect()})
+        return find(members, sketches, nearest)
+
+    monkeypatch.setattr(neardups, "possible_pairs", recorded)
+    classes = spark.createDataFrame([(i, i) for i, _ in rows], "id long, root long")
+    links = neardups.remaining_links(spark.createDataFrame(rows, "id long, text string"), classes, spark.createDataFrame([], "a long, b long"))
+    assert {r.root for r in connected_components(links).collect()} == {0}
+    assert passes[0] == set(range(40)) and len(passes) > 1
+    assert not any(ids & set(range(20, 40)) for ids in passes[1:])
+
+
 def test_alignment_minds_order():
     a, b = (neardups.labelled_shingles(np.arange(s, s + 500, dtype=np.uint64)) for s in (1, 1000))
     assert neardups.aligned_similarity(np.concatenate([a, b]), np.concatenate([a, b])) == 1

@@ -18,17 +18,18 @@ HISTORY_COLUMNS = ("case_enquiry_id", "version", "valid_from", "valid_to", *STAT
 _CASE = "case_enquiry_id"
 
 
-def case_versions(rows: DataFrame) -> DataFrame:
+def case_versions(rows: DataFrame, columns=STATE_COLUMNS) -> DataFrame:
     """Every state a case was known in, numbered in time, with its period of validity.
 
     ``rows`` holds the state columns and ``landed_at``. ``valid_to`` is the start of the next
     version, NULL for the last. Rows that repeat the known state or lose to it add no version.
     Versions given back as rows, ``valid_from`` as ``landed_at``, yield the same versions; so a
-    history can be continued from its stored versions and new rows.
+    history can be continued from its stored versions and new rows. With only the first of the state
+    ``columns``, states that differ in later ones alone are one version.
     """
     # One row per case and landing time, combined before the shuffle. A case with very many rows
     # therefore takes no more rows to its task than there are landing times.
-    landed = rows.groupBy(_CASE, "landed_at").agg(F.min(version_rank(STATE_COLUMNS)).alias("rank"))
+    landed = rows.groupBy(_CASE, "landed_at").agg(F.min(version_rank(columns)).alias("rank"))
     in_time = Window.partitionBy(_CASE).orderBy("landed_at")
     earlier = F.min("rank").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     changes = landed.withColumn("earlier", earlier).where("earlier IS NULL OR rank < earlier")
@@ -37,7 +38,7 @@ def case_versions(rows: DataFrame) -> DataFrame:
         F.row_number().over(in_time).cast("long").alias("version"),
         F.col("landed_at").alias("valid_from"),
         F.lead("landed_at").over(in_time).alias("valid_to"),
-        *ranked_columns("rank", STATE_COLUMNS)[1:],
+        *ranked_columns("rank", columns)[1:],
     )
 
 

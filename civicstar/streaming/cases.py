@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from civicstar.operators.dedupe import latest_version
+from civicstar.operators.dedupe import latest_version, sent_if_few
 from civicstar.operators.history import case_versions, overdue_from, still_open, target_time
 from civicstar.plans import history as H
 from civicstar.plans import staging as ST
-from civicstar.schemas import SILVER_COLUMNS
+from civicstar.schemas import SILVER_COLUMNS, STATE_COLUMNS
 from civicstar.sources.tables import join_path, path_exists
 from civicstar.streaming.requests import classify_batch, read_landing
 
@@ -28,6 +28,8 @@ CASE = "case_enquiry_id"
 BATCH = "batch_id"
 MOMENTS_DDL = "moment TIMESTAMP_NTZ"
 ALERTS_DDL = "case_enquiry_id STRING, alerted_at TIMESTAMP_NTZ, sla_target TIMESTAMP_NTZ, department STRING, queue STRING"
+# Alerts depend on nothing that comes after these, so places needn't be shuffled.
+ALERT_COLUMNS = STATE_COLUMNS[: STATE_COLUMNS.index("department") + 1]
 CHANGES_DDL = "open_year INT, source STRING, " + ", ".join(f"{name} BIGINT" for name in H.FIGURES)
 
 
@@ -53,6 +55,17 @@ def _stage(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> t
     return staged, stored.where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
+def _rows_of(spark: SparkSession, root: str, stored: DataFrame, cases: DataFrame, batch_id: int) -> DataFrame:
+    """The stored rows of some cases.
+
+    The case ids are written first, so that they are worked out once. While they are few, they go to
+    the stored rows, which then needn't be shuffled.
+    """
+    _write(cases.select(CASE).distinct(), root, "cases", batch_id)
+    ids = spark.read.schema(f"{CASE} STRING").parquet(join_path(root, "cases", f"{BATCH}={batch_id}"))
+    return stored.join(sent_if_few(ids), CASE, "left_semi")
+
+
 def alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Write the alerts that a batch of files gives rise to, by new rows or by passing time."""
     staged, stored = _stage(spark, root, batch, batch_id)
@@ -65,9 +78,10 @@ def alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
     due = stored.where(still_open() & (target_time() < F.lit(latest)))
     due = due if before is None else due.where(target_time() >= F.lit(before))
     given = _read(spark, root, "alerts", ALERTS_DDL, batch_id)
-    watched = new.select(CASE).union(due.select(CASE)).distinct().join(given, CASE, "left_anti")
-    versions = case_versions(stored.unionByName(new).join(watched, CASE, "left_semi"))
-    _write(overdue_from(versions, moments), root, "alerts", batch_id)
+    met = stored.select(CASE).join(new.select(CASE).distinct(), CASE, "left_semi")
+    known = _rows_of(spark, root, stored, met.union(due.select(CASE)).join(given, CASE, "left_anti"), batch_id)
+    versions = case_versions(known.unionByName(new.where(F.col(CASE).isNotNull())), ALERT_COLUMNS)
+    _write(overdue_from(versions, moments).join(given, CASE, "left_anti"), root, "alerts", batch_id)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:

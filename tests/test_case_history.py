@@ -180,6 +180,14 @@ def test_alerts_are_given_once_at_the_first_overdue_moment(spark, export, record
     assert sorted(CS.read_alerts(spark, out).collect()) == before
 
 
+def test_versions_for_alerts_leave_out_places(spark, landed):
+    first = spark.createDataFrame(landed.where("neighborhood > ''").head(1), landed.schema)
+    later = F.col("landed_at") + F.expr("INTERVAL 1 DAY")
+    rows = first.union(first.withColumns({"neighborhood": F.lit(""), "landed_at": later}))
+    assert case_versions(rows).count() == 2
+    assert case_versions(rows, CS.ALERT_COLUMNS).count() == 1
+
+
 def test_live_report_equals_batch_report_after_every_wave(spark, export, records):
     out = new_run_dir(spark, "t-live")
 

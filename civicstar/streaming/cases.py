@@ -20,7 +20,7 @@ from civicstar.operators.dedupe import latest_version, sent_if_few
 from civicstar.operators.history import case_versions, overdue_from, still_open, target_time
 from civicstar.plans import history as H
 from civicstar.plans import staging as ST
-from civicstar.schemas import SILVER_COLUMNS, STATE_COLUMNS
+from civicstar.schemas import STATE_COLUMNS
 from civicstar.sources.tables import join_path, path_exists
 from civicstar.streaming.requests import classify_batch, read_landing
 
@@ -99,9 +99,11 @@ def report_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
     A case in the batch takes back what its known state had added, and adds what its state is now.
     """
     staged, stored = _stage(spark, root, batch, batch_id)
-    new = staged.silver()
-    stored = stored.select(*SILVER_COLUMNS).join(new.select(CASE).distinct(), CASE, "left_semi")
-    changes = _figures(latest_version(stored.unionByName(new)), 1).unionByName(_figures(latest_version(stored), -1))
+    new, stored = (rows.select(*STATE_COLUMNS) for rows in (staged.silver(), stored))
+    met = stored.select(CASE).join(new.select(CASE).distinct(), CASE, "left_semi")
+    known = _rows_of(spark, root, stored, met, batch_id)
+    now, before = (latest_version(rows, STATE_COLUMNS) for rows in (known.unionByName(new), known))
+    changes = _figures(now, 1).unionByName(_figures(before, -1))
     sums = changes.groupBy(*H.REPORT_KEYS).agg(*[F.sum(name).alias(name) for name in H.FIGURES])
     _write(sums.where(" OR ".join(f"{name} <> 0" for name in H.FIGURES)), root, "changes", batch_id)
 
